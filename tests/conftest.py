@@ -60,28 +60,36 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    return v
+        return "NaN" if math.isnan(v) else f"{v:.3f}"
+    return repr(v)
 
 
-def as_multiset(rows) -> list:
-    """Rows as a sorted list of tuples, floats rounded to six decimals for comparison."""
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_match(got, exp, ordered: bool = False) -> tuple[bool, str]:
+    """Whether two row lists are equal (as multisets unless ``ordered``), floats compared with a
+    relative tolerance of 1e-9 since sums may be added up in another order."""
+    a, b = [tuple(r) for r in got], [tuple(r) for r in exp]
+    if not ordered:
+        a = sorted(a, key=lambda r: tuple(_key(v) for v in r))
+        b = sorted(b, key=lambda r: tuple(_key(v) for v in r))
+    if len(a) != len(b):
+        return False, f"{len(a)} vs {len(b)} rows; first rows {a[:3]} / {b[:3]}"
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb) or not all(_close(x, y) for x, y in zip(ra, rb)):
+            return False, f"first difference: {ra} vs {rb}"
+    return True, ""
 
 
 def assert_same_rows(df, con, sql, ordered: bool = False):
-    """The DataFrame's rows equal the SQL result's rows (as multisets unless ``ordered``)."""
-    got = [tuple(r) for r in df.collect()]
-    exp = con.execute(sql).fetchall()
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in exp]
-    else:
-        a, b = as_multiset(got), as_multiset(exp)
-        if a != b:
-            only_a = [r for r in a if r not in b][:5]
-            only_b = [r for r in b if r not in a][:5]
-            raise AssertionError(f"{len(a)} vs {len(b)} rows; only Spark {only_a}; only SQL {only_b}")
+    """The DataFrame's rows equal the SQL result's rows."""
+    ok, why = rows_match(df.collect(), con.execute(sql).fetchall(), ordered)
+    assert ok, why
