@@ -21,10 +21,25 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them.
 
-    Meant for small dimensions (a dictionary, the distinct pairs of a directory), never for a
-    fact table.
+    Meant for small dimensions (a dictionary, a directory), never for a fact table.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return fit_broadcast([df], max_rows)[0]
+
+
+def fit_broadcast(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
+    """For each of several small dimensions, whether it holds at most ``max_rows`` rows, all
+    counted in one job (each scan stops after ``max_rows + 1`` rows)."""
+    if not dfs:
+        return []
+    parts = [
+        df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
+        for i, df in enumerate(dfs)
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["count"] for r in union.collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -33,6 +48,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def dictionary_rows(dictionary: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """The dictionary rows of one source table's coded columns."""
+    return dictionary.filter(
+        (F.col("id_tabela") == F.lit(table)) & F.col("nome_coluna").isin(*columns)
+    )
+
+
 def dictionary_slice(
     dictionary: DataFrame,
     table: str,
@@ -54,17 +76,18 @@ def decode_columns(
     table: str,
     columns: Sequence[str],
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Replace each coded column by its label from the dictionary of ``table``.
 
     Codes compare as exact text. An unknown or null code gives a null label and the row is
-    kept; a code listed n times yields n rows. Column order is kept.
+    kept; a code listed n times yields n rows. Column order is kept. ``broadcast`` is the
+    result of a size check made by the caller; when None, the slices are checked here.
     """
     # One size check covers every slice of this table.
-    used = dictionary.filter(
-        (F.col("id_tabela") == F.lit(table)) & F.col("nome_coluna").isin(*columns)
-    )
-    small = fits_broadcast(used, max_broadcast_rows)
+    small = broadcast
+    if small is None:
+        small = fits_broadcast(dictionary_rows(dictionary, table, columns), max_broadcast_rows)
     out = df
     for i, c in enumerate(columns):
         code_alias, label_alias = f"__code_{i}", f"__label_{i}"
@@ -90,16 +113,23 @@ def directory_lookup(
     directory_name: str,
     out_col: str,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add ``out_col`` from the distinct (key, name) pairs of a directory, by exact key match.
 
-    No match or a null key gives null; a key with k distinct pairs yields k rows.
+    No match or a null key gives null; a key with k distinct pairs yields k rows. The
+    directory's row count bounds the number of pairs, so it is what the size check counts;
+    ``broadcast`` is that check made by the caller, or None to check here.
     """
+    small = broadcast
+    if small is None:
+        small = fits_broadcast(directory, max_broadcast_rows)
     pairs = directory.select(
         F.col(quoted(directory_key)).alias("__dir_key"),
         F.col(quoted(directory_name)).alias(out_col),
     ).distinct()
-    pairs = broadcast_if_small(pairs, max_broadcast_rows)
+    if small:
+        pairs = F.broadcast(pairs)
     return df.join(pairs, df[quoted(key)] == pairs["__dir_key"], "left").drop("__dir_key")
 
 
@@ -138,3 +168,21 @@ def count_unmatched(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(F.col("__matched").isNull()).cast("long").alias("unmatched"),
     )
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, keeping one copy of each key column.
+
+    With no keys, ``right`` must be a single row (a grand total); it is joined on a constant
+    key and broadcast.
+    """
+    if not keys:
+        return left.withColumn("__one", F.lit(1)).join(
+            F.broadcast(right.withColumn("__one", F.lit(1))), "__one", how
+        ).drop("__one")
+    renamed = right.withColumnsRenamed({k: f"__r_{i}" for i, k in enumerate(keys)})
+    cond = None
+    for i, k in enumerate(keys):
+        term = left[quoted(k)].eqNullSafe(renamed[f"__r_{i}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"__r_{i}" for i in range(len(keys))])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrato.operators.enrich import decode_columns, directory_lookup
+from estrato.operators.enrich import decode_columns, dictionary_rows, directory_lookup, fit_broadcast
 from estrato.plans.schema import LEVELS, RESULT_CODED, STUDENT_CODED, STUDENT_COLUMNS, TARGETS
 from estrato.sources.tables import read_sources
 
@@ -19,19 +19,27 @@ from estrato.sources.tables import read_sources
 def students_extract(alunos: DataFrame, dicionario: DataFrame, diretorio_municipio: DataFrame) -> DataFrame:
     """Student records with municipality name and decoded grade, network, attendance,
     booklet completion and literacy labels."""
+    small_dir, small_dict = fit_broadcast(
+        [diretorio_municipio, dictionary_rows(dicionario, "alunos", STUDENT_CODED)]
+    )
     named = directory_lookup(
-        alunos, diretorio_municipio, "id_municipio", "id_municipio", "nome", "id_municipio_nome"
+        alunos, diretorio_municipio, "id_municipio", "id_municipio", "nome", "id_municipio_nome",
+        broadcast=small_dir,
     )
-    decoded = decode_columns(named, dicionario, "alunos", STUDENT_CODED)
+    decoded = decode_columns(named, dicionario, "alunos", STUDENT_CODED, broadcast=small_dict)
     return decoded.select(*STUDENT_COLUMNS)
 
 
 def municipal_results_extract(municipio: DataFrame, dicionario: DataFrame, diretorio_municipio: DataFrame) -> DataFrame:
     """Published municipal indicators with name and decoded grade and network labels."""
+    small_dir, small_dict = fit_broadcast(
+        [diretorio_municipio, dictionary_rows(dicionario, "municipio", RESULT_CODED)]
+    )
     named = directory_lookup(
-        municipio, diretorio_municipio, "id_municipio", "id_municipio", "nome", "id_municipio_nome"
+        municipio, diretorio_municipio, "id_municipio", "id_municipio", "nome", "id_municipio_nome",
+        broadcast=small_dir,
     )
-    decoded = decode_columns(named, dicionario, "municipio", RESULT_CODED)
+    decoded = decode_columns(named, dicionario, "municipio", RESULT_CODED, broadcast=small_dict)
     return decoded.select(
         "ano", "id_municipio", "id_municipio_nome", "serie", "rede",
         "taxa_alfabetizacao", "media_portugues", *LEVELS,
@@ -40,8 +48,11 @@ def municipal_results_extract(municipio: DataFrame, dicionario: DataFrame, diret
 
 def state_results_extract(uf: DataFrame, dicionario: DataFrame, diretorio_uf: DataFrame) -> DataFrame:
     """Published state indicators with state name and decoded grade and network labels."""
-    named = directory_lookup(uf, diretorio_uf, "sigla_uf", "sigla", "nome", "sigla_uf_nome")
-    decoded = decode_columns(named, dicionario, "uf", RESULT_CODED)
+    small_dir, small_dict = fit_broadcast([diretorio_uf, dictionary_rows(dicionario, "uf", RESULT_CODED)])
+    named = directory_lookup(
+        uf, diretorio_uf, "sigla_uf", "sigla", "nome", "sigla_uf_nome", broadcast=small_dir
+    )
+    decoded = decode_columns(named, dicionario, "uf", RESULT_CODED, broadcast=small_dict)
     return decoded.select(
         "ano", "sigla_uf", "sigla_uf_nome", "serie", "rede",
         "taxa_alfabetizacao", "media_portugues", *LEVELS,

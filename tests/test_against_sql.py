@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estrato.plans import audits, gold, indicators, silver, targets
+from estrato.plans import audits, gold, indicators, proficiency, silver, targets
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     ("school_coverage", indicators.school_coverage, indicators.SCHOOL_COVERAGE_SQL, False),
     ("repeat_students", indicators.repeat_students, indicators.REPEAT_STUDENTS_SQL, False),
     ("top_schools_by_rate", indicators.top_schools_by_rate, indicators.TOP_SCHOOLS_BY_RATE_SQL, False),
+    ("label_cutoff_consistency", proficiency.label_cutoff_consistency, proficiency.LABEL_CUTOFF_CONSISTENCY_SQL, False),
+    ("proficiency_cutoff_estimate", proficiency.proficiency_cutoff_estimate, proficiency.PROFICIENCY_CUTOFF_ESTIMATE_SQL, False),
 ]
 
 
