@@ -186,3 +186,22 @@ def legacy_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of every source table."""
     return volumes_of(read_sources(spark, source_dir, *SOURCE_TABLES))
+
+
+def entity_null_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null profile of every cleaned Silver entity, the cleaned events included; lineage
+    columns are not profiled. All entities' counts are unioned into one result."""
+    from estrato.plans.schema import BRONZE_ENTITIES, EVENTS_ENTITY
+    from estrato.sources.events import valid_events
+    from estrato.streaming.cleaning import clean_events
+
+    frames = {"dados_alunos": silver.clean_students(spark, source_dir)}
+    for e in BRONZE_ENTITIES:
+        if e != "dados_alunos":
+            frames[e] = silver.clean_entity(spark, source_dir, e)
+    frames[EVENTS_ENTITY] = clean_events(valid_events(read_source(spark, source_dir, "eventos")))
+    parts = [
+        null_profile(df, ("_ingestion_date", "_source")).select(F.lit(name).alias("entity"), "column_name", "null_pct")
+        for name, df in frames.items()
+    ]
+    return union_all(parts)

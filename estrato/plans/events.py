@@ -139,3 +139,31 @@ def event_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("event_id").cast("long").alias("eventos"),
         F.count_if(late).cast("long").alias("atrasados"),
     )
+
+
+def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and deliveries per hour of event time, state and event type, counted by a
+    streaming aggregation over the feed."""
+    from estrato.streaming import counts
+
+    root = work_dir(spark, "hourly")
+    valid = landing.landing_records(feed_stream(spark, source_dir, FEED_FILE))
+    q = counts.start_hourly_counts(valid, f"{root}/per_event", f"{root}/_checkpoints/hourly")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return counts.read_hourly_counts(spark, f"{root}/per_event")
+
+
+def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and year, the values of the latest event, merged batch by batch into a
+    state table from the feed read as a stream."""
+    from estrato.streaming import upsert
+
+    root = work_dir(spark, "upsert")
+    valid = landing.landing_records(feed_stream(spark, source_dir, FEED_FILE))
+    q = upsert.start_upsert(valid, f"{root}/state_table", f"{root}/_checkpoints/upsert")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return upsert.read_state(spark, f"{root}/state_table")
