@@ -14,7 +14,7 @@ from estrato.operators.quality import (
     check_critical_nulls, check_exact_duplicates, check_key_duplicates,
     check_referential_integrity, union_all, verdict,
 )
-from estrato.plans import extracts, silver
+from estrato.plans import extracts, oracle_sql, silver
 from estrato.plans.schema import STUDENT_CODED, RESULT_CODED, STUDENT_CRITICAL, STUDENT_KEY
 from estrato.sources.tables import SOURCE_TABLES, read_source, read_sources
 
@@ -205,3 +205,104 @@ def entity_null_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, df in frames.items()
     ]
     return union_all(parts)
+
+
+# Reference SQL (DuckDB, over the source tables) stating what the audit queries return.
+_STUDENT_COLUMNS = [
+    "ano", "id_municipio", "id_municipio_nome", "id_escola", "id_aluno", "caderno", "serie", "rede",
+    "presenca", "preenchimento_caderno", "alfabetizado", "proficiencia", "peso_aluno",
+]
+
+QUALITY_REPORT_SQL = oracle_sql.with_students("""
+, counts AS (
+  SELECT (SELECT count(*) FROM clean_students) - (SELECT count(*) FROM (SELECT DISTINCT * FROM clean_students)) AS exact_dups,
+         (SELECT count(*) FROM clean_students) - (SELECT count(*) FROM (SELECT DISTINCT id_aluno, ano FROM clean_students)) AS key_dups,
+         (SELECT count(*) FILTER (WHERE id_municipio IS NULL) FROM clean_students) AS n_mun,
+         (SELECT count(*) FILTER (WHERE ano IS NULL) FROM clean_students) AS n_ano,
+         (SELECT count(*) FILTER (WHERE id_aluno IS NULL) FROM clean_students) AS n_aluno
+)
+SELECT 'alfabetizacao_integrado' AS table_name, check_name, columns, CAST(v AS BIGINT) AS violations, v = 0 AS passed
+FROM counts, LATERAL (VALUES
+  ('exact_duplicates', '*', exact_dups), ('key_duplicates', 'id_aluno,ano', key_dups),
+  ('critical_nulls', 'id_municipio', n_mun), ('critical_nulls', 'ano', n_ano), ('critical_nulls', 'id_aluno', n_aluno)
+) x(check_name, columns, v)
+UNION ALL SELECT 'alfabetizacao_integrado', 'duplicates_ok', '*', CAST(exact_dups + key_dups AS BIGINT), exact_dups = 0 AND key_dups = 0 FROM counts
+UNION ALL SELECT 'alfabetizacao_integrado', 'nulls_ok', 'id_municipio,ano,id_aluno', CAST(n_mun + n_ano + n_aluno AS BIGINT),
+                 n_mun = 0 AND n_ano = 0 AND n_aluno = 0 FROM counts
+""")
+
+STUDENT_NULL_PROFILE_SQL = oracle_sql.with_students(
+    "SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {oracle_sql.pct_sql(f'count(*) FILTER (WHERE {c} IS NULL)', 'count(*)')} AS null_pct "
+        f"FROM clean_students HAVING count(*) > 0"
+        for c in _STUDENT_COLUMNS
+    ) + ") WHERE null_pct > 0"
+)
+
+# Cleaning removes no municipality key, so the cleaned results hold the padded keys of the source.
+_CLEAN_MUNICIPIO_IDS = f"(SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS id_municipio FROM municipio)"
+
+UNMATCHED_STUDENT_COUNT_SQL = oracle_sql.with_students(f"""
+SELECT CAST(count(*) AS BIGINT) AS linhas,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM {_CLEAN_MUNICIPIO_IDS} r WHERE r.id_municipio IS NOT DISTINCT FROM s.id_municipio)) AS BIGINT) AS sem_municipio
+FROM clean_students s
+""")
+
+ORPHAN_STUDENT_ROWS_SQL = oracle_sql.with_students(f"""
+SELECT s.* FROM clean_students s
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS k FROM diretorio_municipio) d
+                  WHERE d.k IS NOT DISTINCT FROM s.id_municipio)
+""")
+
+KEY_DUPLICATE_ROWS_SQL = oracle_sql.with_students("""
+SELECT * FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY id_aluno, ano) AS BIGINT) AS linhas_chave FROM clean_students
+) WHERE linhas_chave >= 2
+""")
+
+UNDECODED_CODES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS id_tabela, '{col}' AS nome_coluna, CAST({col} AS VARCHAR) AS chave, CAST(count(*) AS BIGINT) AS linhas
+FROM {table} t WHERE {col} IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM dicionario d WHERE d.id_tabela = '{table}' AND d.nome_coluna = '{col}' AND d.chave = CAST(t.{col} AS VARCHAR))
+GROUP BY {col}"""
+    for table, cols in [("alunos", STUDENT_CODED), ("municipio", RESULT_CODED), ("uf", RESULT_CODED)]
+    for col in cols
+)
+
+DIRECTORY_NAME_CONFLICTS_SQL = """
+SELECT id_municipio, CAST(count(DISTINCT nome) AS BIGINT) AS nomes, CAST(count(*) AS BIGINT) AS linhas
+FROM diretorio_municipio GROUP BY id_municipio HAVING count(DISTINCT nome) > 1
+"""
+
+DICTIONARY_CONFLICTS_SQL = """
+SELECT id_tabela, nome_coluna, chave, CAST(count(*) AS BIGINT) AS entradas, CAST(count(DISTINCT valor) AS BIGINT) AS valores
+FROM dicionario GROUP BY id_tabela, nome_coluna, chave HAVING count(*) > 1
+"""
+
+MUNICIPALITY_KEY_AUDIT_SQL = f"""
+WITH raw AS (
+  SELECT id_municipio AS bruto, {oracle_sql.pad_sql('id_municipio')} AS norm, CAST(count(*) AS BIGINT) AS linhas
+  FROM alunos WHERE id_municipio IS NOT NULL GROUP BY id_municipio
+)
+SELECT bruto AS id_municipio_bruto, norm AS id_municipio_normalizado, linhas,
+       norm NOT IN (SELECT {oracle_sql.pad_sql('id_municipio')} FROM diretorio_municipio) AS ausente_diretorio
+FROM raw WHERE norm <> bruto OR NOT regexp_full_match(norm, '[0-9]{{7}}')
+"""
+
+LEGACY_CODE_REPAIR_SQL = f"""
+WITH legacy AS (
+  SELECT {oracle_sql.strip_sql('id_municipio')} AS v, CAST(count(*) AS BIGINT) AS linhas
+  FROM alunos WHERE regexp_full_match({oracle_sql.strip_sql('id_municipio')}, '[0-9]{{6}}') GROUP BY 1
+), ids AS (SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS id FROM diretorio_municipio)
+SELECT v AS id_municipio_legado,
+       (SELECT CASE WHEN count(*) = 1 THEN max(id) END FROM ids WHERE left(id, 6) = v) AS id_municipio_reparado,
+       linhas
+FROM legacy
+"""
+
+TABLE_VOLUMES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS linhas, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS BIGINT) AS colunas FROM {t}"
+    for t in SOURCE_TABLES
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estrato.functions.text import normalize_code
 from estrato.functions.time import iso_instant
+from estrato.plans import oracle_sql
 from estrato.session import work_dir
 from estrato.sources import events as feed_events
 from estrato.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, utc_date
@@ -167,3 +168,100 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return upsert.read_state(spark, f"{root}/state_table")
+
+
+# Reference SQL (DuckDB, over the source tables) stating what the event queries return.
+def _string_ok(f: str) -> str:
+    return f"coalesce(json_type(j, '$.{f}') IN ('VARCHAR', 'NULL'), true)"
+
+
+def _int_ok(f: str) -> str:
+    return f"coalesce(json_type(j, '$.{f}') IN ('UBIGINT', 'BIGINT', 'NULL'), true)"
+
+
+def _num_ok(f: str) -> str:
+    return f"coalesce(json_type(j, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)"
+
+
+VALIDATED_SQL = f"""
+wellformed AS (
+  SELECT seq, arrival_ts, CASE WHEN json_valid(body) THEN body END AS j FROM eventos
+), validated AS (
+  SELECT seq, arrival_ts AT TIME ZONE 'UTC' AS arrival_ts,
+         coalesce(json_type(j) = 'OBJECT'
+           AND {_string_ok('event_id')} AND {_string_ok('event_type')} AND {_string_ok('event_timestamp')}
+           AND {_string_ok('uf_sigla')} AND {_int_ok('ano')} AND {_num_ok('taxa_alfabetizacao')}
+           AND {_num_ok('meta_pactuada')}, false) AS valid,
+         j
+  FROM wellformed
+), parsed AS (
+  SELECT seq, arrival_ts, valid,
+         CASE WHEN valid THEN json_extract_string(j, '$.event_id') END AS event_id,
+         CASE WHEN valid THEN json_extract_string(j, '$.event_type') END AS event_type,
+         CASE WHEN valid THEN json_extract_string(j, '$.event_timestamp') END AS event_timestamp,
+         CASE WHEN valid THEN json_extract_string(j, '$.uf_sigla') END AS uf_sigla,
+         CASE WHEN valid THEN CAST(json_extract(j, '$.ano') AS BIGINT) END AS ano,
+         CASE WHEN valid THEN CAST(json_extract(j, '$.taxa_alfabetizacao') AS DOUBLE) END AS taxa_alfabetizacao,
+         CASE WHEN valid THEN CAST(json_extract(j, '$.meta_pactuada') AS DOUBLE) END AS meta_pactuada
+  FROM validated
+), valid_events AS (
+  SELECT *, {oracle_sql.code_sql('uf_sigla')} AS uf_norm,
+         TRY_CAST(event_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_time
+  FROM parsed WHERE valid
+)
+"""
+
+VALIDATE_EVENTS_SQL = f"WITH {VALIDATED_SQL} SELECT * FROM parsed"
+
+STREAM_LAND_EVENTS_SQL = f"""WITH {VALIDATED_SQL}
+SELECT strftime(arrival_ts, '%Y-%m-%d') AS ingestion_date, event_id, event_type, event_timestamp,
+       uf_sigla, ano, taxa_alfabetizacao, meta_pactuada
+FROM valid_events
+"""
+
+STREAM_CLEAN_EVENTS_SQL = f"""WITH {VALIDATED_SQL}
+SELECT DISTINCT event_id, event_type, event_timestamp, uf_norm AS uf_sigla, ano, taxa_alfabetizacao, meta_pactuada
+FROM valid_events
+"""
+
+LATE_EVENT_REPORT_SQL = f"""WITH {VALIDATED_SQL}
+SELECT seq, event_id, uf_norm AS uf_sigla,
+       (epoch_us(arrival_ts) - epoch_us(event_time)) / 1e6 AS atraso_segundos
+FROM valid_events
+WHERE event_time IS NOT NULL AND (epoch_us(arrival_ts) - epoch_us(event_time)) / 1e6 > 3600
+"""
+
+EVENT_DUPLICATE_AUDIT_SQL = f"""WITH {VALIDATED_SQL}
+SELECT event_id, CAST(count(*) AS BIGINT) AS entregas,
+       CAST(count(DISTINCT (event_id, event_type, event_timestamp, uf_norm, ano, taxa_alfabetizacao, meta_pactuada)) AS BIGINT) AS versoes,
+       min(arrival_ts) AS primeira_chegada, max(arrival_ts) AS ultima_chegada
+FROM valid_events WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) > 1
+"""
+
+EVENT_LANDING_COUNTS_SQL = f"""WITH {VALIDATED_SQL}
+SELECT strftime(arrival_ts, '%Y-%m-%d') AS ingestion_date, CAST(count(*) AS BIGINT) AS entregas,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS eventos,
+       CAST(count(*) FILTER (WHERE event_time IS NOT NULL AND CAST(event_time AS DATE) < CAST(arrival_ts AS DATE)) AS BIGINT) AS atrasados
+FROM valid_events GROUP BY 1
+"""
+
+EVENT_COUNTS_HOURLY_SQL = f"""WITH {VALIDATED_SQL}
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS janela_inicio,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS janela_fim,
+       uf_norm AS uf_sigla, event_type,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS eventos, CAST(count(*) AS BIGINT) AS entregas
+FROM valid_events WHERE event_time IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+EVENT_STATE_UPSERT_SQL = f"""WITH {VALIDATED_SQL}
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uf_norm, ano ORDER BY event_time DESC, arrival_ts DESC, seq DESC) AS rn,
+         count(DISTINCT event_id) OVER (PARTITION BY uf_norm, ano) AS n_events
+  FROM valid_events WHERE uf_norm IS NOT NULL AND ano IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT uf_norm AS uf_sigla, ano, event_id, event_type, event_time AS event_ts, taxa_alfabetizacao,
+       meta_pactuada, CAST(n_events AS BIGINT) AS eventos
+FROM ranked WHERE rn = 1
+"""

@@ -284,3 +284,168 @@ def state_computed_vs_published_rate(spark: SparkSession, source_dir: str) -> Da
         *keys, "taxa_calculada", "taxa_publicada",
         round2(F.col("taxa_calculada") - F.col("taxa_publicada")).alias("diferenca"),
     )
+
+
+# Reference SQL (DuckDB, over the source tables) stating what the target queries return.
+def _target_case(year_expr: str) -> str:
+    whens = " ".join(f"WHEN {year_expr} = {y} THEN {TARGET_PREFIX}{y}" for y in TARGET_YEARS)
+    return f"CASE {whens} END"
+
+
+_TVR_PAIRS = f"""
+WITH tvr AS ({gold.TARGETS_VS_RESULTS_SQL}
+), pairs AS (
+  SELECT id_municipio, ano, max(taxa_alfabetizacao_calculada) AS taxa_alfabetizacao_calculada,
+         max({_target_case('ano')}) AS meta
+  FROM tvr WHERE id_municipio IS NOT NULL AND ano BETWEEN 2024 AND 2030
+  GROUP BY id_municipio, ano HAVING max({_target_case('ano')}) IS NOT NULL
+)
+"""
+
+TARGET_GAP_RANKING_SQL = _TVR_PAIRS + f"""
+SELECT * FROM (
+  SELECT ano, CAST(row_number() OVER (PARTITION BY ano ORDER BY {oracle_sql.round2_sql('meta - taxa_alfabetizacao_calculada')} DESC, id_municipio ASC) AS BIGINT) AS posicao,
+         id_municipio, taxa_alfabetizacao_calculada, meta,
+         {oracle_sql.round2_sql('meta - taxa_alfabetizacao_calculada')} AS gap
+  FROM pairs
+) WHERE posicao <= 100
+"""
+
+TARGET_ATTAINMENT_BY_STATE_SQL = _TVR_PAIRS + f"""
+, located AS (
+  SELECT p.*, d.sigla_uf FROM pairs p
+  LEFT JOIN (SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS dir_mun, sigla_uf FROM diretorio_municipio) d
+    ON p.id_municipio = d.dir_mun
+)
+SELECT sigla_uf, ano, CAST(count(*) AS BIGINT) AS municipios_com_meta,
+       CAST(count(*) FILTER (WHERE taxa_alfabetizacao_calculada >= meta) AS BIGINT) AS municipios_atingiram,
+       {oracle_sql.pct_sql('count(*) FILTER (WHERE taxa_alfabetizacao_calculada >= meta)', 'count(*)')} AS pct_atingiram
+FROM located GROUP BY sigla_uf, ano
+"""
+
+RATE_YEAR_OVER_YEAR_SQL = f"""
+WITH ind AS ({gold.RATE_BY_MUNICIPALITY_YEAR_SQL})
+SELECT c.id_municipio, c.ano, c.taxa_alfabetizacao_calculada AS taxa, p.taxa_alfabetizacao_calculada AS taxa_anterior,
+       {oracle_sql.round2_sql('c.taxa_alfabetizacao_calculada - p.taxa_alfabetizacao_calculada')} AS variacao
+FROM ind c JOIN ind p ON c.id_municipio = p.id_municipio AND c.ano = p.ano + 1
+"""
+
+STAGNATION_DETECTION_SQL = f"""
+SELECT id_municipio, ano, variacao,
+       CASE WHEN variacao < -1.0 THEN 'regressao' WHEN variacao > 1.0 THEN 'avanco' ELSE 'estagnacao' END AS situacao
+FROM ({RATE_YEAR_OVER_YEAR_SQL}) yoy
+"""
+
+
+def _progress_sql(with_state: bool) -> str:
+    state_join = ""
+    keys = ""
+    target_table = "meta_alfabetizacao_brasil"
+    target_key = ""
+    key_match = ""
+    if with_state:
+        state_join = (
+            f"JOIN (SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS dir_mun, sigla_uf FROM diretorio_municipio) d "
+            "ON s.id_municipio = d.dir_mun"
+        )
+        keys = "d.sigla_uf, "
+        target_table = f"(SELECT * REPLACE ({oracle_sql.code_sql('sigla_uf')} AS sigla_uf) FROM meta_alfabetizacao_uf)"
+        target_key = "t.sigla_uf, "
+        key_match = "AND c.sigla_uf = t.sigla_uf"
+    years = ", ".join(str(y) for y in TARGET_YEARS)
+    return oracle_sql.with_students(f"""
+, counts AS (
+  SELECT {keys}s.ano, s.rede, count(*) AS n, sum(CASE WHEN s.alfabetizado = 'Sim' THEN 1 ELSE 0 END) AS yes
+  FROM clean_students s {state_join}
+  WHERE s.ano IS NOT NULL AND s.rede IS NOT NULL GROUP BY ALL
+), t AS (SELECT *, row_number() OVER () AS target_row FROM {target_table})
+, spread AS (
+  SELECT t.*, y.ano_y, lab.label
+  FROM t, (SELECT unnest([{years}]) AS ano_y) y,
+       (SELECT unnest(['Federal', 'Estadual', 'Municipal']) AS label, 'Pública' AS cover
+        UNION ALL SELECT NULL, NULL) lab
+  WHERE (t.rede = 'Pública' AND lab.cover = 'Pública') OR (t.rede <> 'Pública' AND lab.label IS NULL)
+), matched AS (
+  SELECT sp.target_row, {target_key.replace('t.', 'sp.')}sp.ano AS ano_referencia, sp.rede, sp.ano_y AS ano,
+         {_target_case('sp.ano_y').replace(TARGET_PREFIX, 'sp.' + TARGET_PREFIX)} AS meta, c.n, c.yes
+  FROM spread sp JOIN counts c
+    ON c.ano = sp.ano_y AND c.rede = coalesce(sp.label, sp.rede) {key_match.replace('t.', 'sp.')}
+)
+SELECT ano_referencia, {target_key.replace('t.', '')}rede, CAST(ano AS BIGINT) AS ano,
+       {oracle_sql.pct_sql('sum(yes)', 'sum(n)')} AS taxa_calculada, max(meta) AS meta,
+       CASE WHEN max(meta) IS NULL THEN NULL ELSE {oracle_sql.pct_sql('sum(yes)', 'sum(n)')} >= max(meta) END AS atingiu
+FROM matched GROUP BY target_row, ano_referencia, {target_key.replace('t.', '')}rede, ano
+""")
+
+
+NATIONAL_TARGET_PROGRESS_SQL = _progress_sql(False)
+STATE_TARGET_PROGRESS_SQL = _progress_sql(True)
+
+TARGETS_UNPIVOT_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT ano, {oracle_sql.pad_sql('id_municipio')} AS id_municipio, rede,
+         {oracle_sql.nan_null_sql('taxa_alfabetizacao')} AS taxa_alfabetizacao,
+         {", ".join(oracle_sql.nan_null_sql(t) + " AS " + t for t in TARGETS)}, nivel_alfabetizacao,
+         {oracle_sql.nan_null_sql('percentual_participacao')} AS percentual_participacao
+  FROM meta_alfabetizacao_municipio
+)
+""" + " UNION ALL ".join(
+    f"SELECT id_municipio, ano, rede, CAST({y} AS BIGINT) AS ano_meta, {TARGET_PREFIX}{y} AS meta FROM t WHERE {TARGET_PREFIX}{y} IS NOT NULL"
+    for y in TARGET_YEARS
+)
+
+
+def _first_drop_sql() -> str:
+    whens = " ".join(
+        f"WHEN {TARGET_PREFIX}{y} < {TARGET_PREFIX}{y - 1} THEN {y}" for y in TARGET_YEARS[1:]
+    )
+    return f"CAST(CASE {whens} END AS BIGINT)"
+
+
+TARGET_MONOTONICITY_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{table}' AS table_name, ano, {key} AS chave, rede, {_first_drop_sql()} AS primeiro_ano_queda FROM {table}) WHERE primeiro_ano_queda IS NOT NULL"
+    for table, key in [
+        ("meta_alfabetizacao_brasil", "CAST(NULL AS VARCHAR)"),
+        ("meta_alfabetizacao_uf", "sigla_uf"),
+        ("meta_alfabetizacao_municipio", "id_municipio"),
+    ]
+)
+
+LEVEL_SHARE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{table}' AS table_name, ano, {key} AS chave, serie, rede, {' + '.join(LEVELS)} AS soma "
+    f"FROM {table} WHERE {' AND '.join(c + ' IS NOT NULL' for c in LEVELS)}) WHERE abs(soma - 100) > 0.5"
+    for table, key in [("uf", "sigla_uf"), ("municipio", "id_municipio")]
+)
+
+_RAW_CODES = f"""
+WITH raw AS (
+  SELECT DISTINCT ano, {oracle_sql.pad_sql('id_municipio')} AS id_municipio, id_escola, id_aluno, caderno, serie, rede,
+         presenca, preenchimento_caderno, alfabetizado, {oracle_sql.nan_null_sql('proficiencia')} AS proficiencia,
+         {oracle_sql.nan_null_sql('peso_aluno')} AS peso_aluno
+  FROM alunos
+)
+"""
+
+COMPUTED_VS_PUBLISHED_RATE_SQL = _RAW_CODES + f"""
+, c AS (
+  SELECT id_municipio, ano, rede, {oracle_sql.rate_sql('alfabetizado', '1')} AS taxa_calculada
+  FROM raw WHERE id_municipio IS NOT NULL AND ano IS NOT NULL AND rede IS NOT NULL
+  GROUP BY id_municipio, ano, rede
+)
+SELECT c.id_municipio, c.ano, c.rede, c.taxa_calculada, m.taxa_alfabetizacao AS taxa_publicada,
+       {oracle_sql.round2_sql('c.taxa_calculada - m.taxa_alfabetizacao')} AS diferenca
+FROM c JOIN municipio m ON c.id_municipio = m.id_municipio AND c.ano = m.ano AND c.rede = m.rede
+"""
+
+STATE_COMPUTED_VS_PUBLISHED_RATE_SQL = _RAW_CODES + f"""
+, c AS (
+  SELECT d.sigla_uf, r.ano, r.rede, {oracle_sql.rate_sql('r.alfabetizado', '1')} AS taxa_calculada
+  FROM raw r JOIN (SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS dir_mun, sigla_uf FROM diretorio_municipio) d
+    ON r.id_municipio = d.dir_mun
+  WHERE d.sigla_uf IS NOT NULL AND r.ano IS NOT NULL AND r.rede IS NOT NULL
+  GROUP BY d.sigla_uf, r.ano, r.rede
+)
+SELECT c.sigla_uf, c.ano, c.rede, c.taxa_calculada, u.taxa_alfabetizacao AS taxa_publicada,
+       {oracle_sql.round2_sql('c.taxa_calculada - u.taxa_alfabetizacao')} AS diferenca
+FROM c JOIN uf u ON c.sigla_uf = {oracle_sql.code_sql('u.sigla_uf')} AND c.ano = u.ano AND c.rede = u.rede
+"""

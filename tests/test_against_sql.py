@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estrato.plans import audits, gold, indicators, proficiency, silver, targets
+from estrato.plans import audits, events, gold, indicators, proficiency, silver, targets
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -26,6 +26,36 @@ CASES = [
     ("top_schools_by_rate", indicators.top_schools_by_rate, indicators.TOP_SCHOOLS_BY_RATE_SQL, False),
     ("label_cutoff_consistency", proficiency.label_cutoff_consistency, proficiency.LABEL_CUTOFF_CONSISTENCY_SQL, False),
     ("proficiency_cutoff_estimate", proficiency.proficiency_cutoff_estimate, proficiency.PROFICIENCY_CUTOFF_ESTIMATE_SQL, False),
+    ("quality_report", audits.quality_report, audits.QUALITY_REPORT_SQL, False),
+    ("student_null_profile", audits.student_null_profile, audits.STUDENT_NULL_PROFILE_SQL, False),
+    ("unmatched_student_count", audits.unmatched_student_count, audits.UNMATCHED_STUDENT_COUNT_SQL, False),
+    ("orphan_student_rows", audits.orphan_student_rows, audits.ORPHAN_STUDENT_ROWS_SQL, False),
+    ("key_duplicate_rows", audits.key_duplicate_rows, audits.KEY_DUPLICATE_ROWS_SQL, False),
+    ("undecoded_codes", audits.undecoded_codes, audits.UNDECODED_CODES_SQL, False),
+    ("directory_name_conflicts", audits.directory_name_conflicts, audits.DIRECTORY_NAME_CONFLICTS_SQL, False),
+    ("dictionary_conflicts", audits.dictionary_conflicts, audits.DICTIONARY_CONFLICTS_SQL, False),
+    ("municipality_key_audit", audits.municipality_key_audit, audits.MUNICIPALITY_KEY_AUDIT_SQL, False),
+    ("legacy_code_repair", audits.legacy_code_repair, audits.LEGACY_CODE_REPAIR_SQL, False),
+    ("table_volumes", audits.table_volumes, audits.TABLE_VOLUMES_SQL, False),
+    ("target_gap_ranking", targets.target_gap_ranking, targets.TARGET_GAP_RANKING_SQL, False),
+    ("target_attainment_by_state", targets.target_attainment_by_state, targets.TARGET_ATTAINMENT_BY_STATE_SQL, False),
+    ("rate_year_over_year", targets.rate_year_over_year, targets.RATE_YEAR_OVER_YEAR_SQL, False),
+    ("stagnation_detection", targets.stagnation_detection, targets.STAGNATION_DETECTION_SQL, False),
+    ("national_target_progress", targets.national_target_progress, targets.NATIONAL_TARGET_PROGRESS_SQL, False),
+    ("state_target_progress", targets.state_target_progress, targets.STATE_TARGET_PROGRESS_SQL, False),
+    ("targets_unpivot", targets.targets_unpivot, targets.TARGETS_UNPIVOT_SQL, False),
+    ("target_monotonicity_check", targets.target_monotonicity_check, targets.TARGET_MONOTONICITY_CHECK_SQL, False),
+    ("level_share_check", targets.level_share_check, targets.LEVEL_SHARE_CHECK_SQL, False),
+    ("computed_vs_published_rate", targets.computed_vs_published_rate, targets.COMPUTED_VS_PUBLISHED_RATE_SQL, False),
+    ("state_computed_vs_published_rate", targets.state_computed_vs_published_rate, targets.STATE_COMPUTED_VS_PUBLISHED_RATE_SQL, False),
+    ("validate_events", events.validate_events, events.VALIDATE_EVENTS_SQL, False),
+    ("stream_land_events", events.stream_land_events, events.STREAM_LAND_EVENTS_SQL, False),
+    ("stream_clean_events", events.stream_clean_events, events.STREAM_CLEAN_EVENTS_SQL, False),
+    ("late_event_report", events.late_event_report, events.LATE_EVENT_REPORT_SQL, False),
+    ("event_duplicate_audit", events.event_duplicate_audit, events.EVENT_DUPLICATE_AUDIT_SQL, False),
+    ("event_landing_counts", events.event_landing_counts, events.EVENT_LANDING_COUNTS_SQL, False),
+    ("event_counts_hourly", events.event_counts_hourly, events.EVENT_COUNTS_HOURLY_SQL, False),
+    ("event_state_upsert", events.event_state_upsert, events.EVENT_STATE_UPSERT_SQL, False),
 ]
 
 
