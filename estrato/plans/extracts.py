@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrato.operators.enrich import decode_columns, dictionary_rows, directory_lookup, fit_broadcast
+from estrato.plans import oracle_sql
 from estrato.plans.schema import LEVELS, RESULT_CODED, STUDENT_CODED, STUDENT_COLUMNS, TARGETS
 from estrato.sources.tables import read_sources
 
@@ -131,3 +132,41 @@ ENTITY_EXTRACTS = {
     "meta_alfabetizacao_municipio": extract_municipal_targets,
     "dados_alunos": extract_students,
 }
+
+
+# Reference SQL (DuckDB, over the source tables) stating what the extracts return.
+def _extract_sql(source: str, key: str, dir_table: str, dir_key: str, name_col: str,
+                 decoded: list[str], table: str, columns: list[str]) -> str:
+    joins = "\n".join(oracle_sql.decode_join_sql(table, c) for c in decoded)
+    select = ", ".join(
+        f"v_{c} AS {c}" if c in decoded else (f"dm.nome AS {name_col}" if c == name_col else f"a.{c}")
+        for c in columns
+    )
+    return (
+        f"SELECT {select} FROM {source} a "
+        f"LEFT JOIN (SELECT DISTINCT {dir_key} AS dm_id, nome FROM {dir_table}) dm ON a.{key} = dm.dm_id\n{joins}"
+    )
+
+
+_RESULTS = ["taxa_alfabetizacao", "media_portugues", *LEVELS]
+EXTRACT_STUDENTS_SQL = oracle_sql.STUDENTS_EXTRACT_SQL
+EXTRACT_MUNICIPAL_RESULTS_SQL = _extract_sql(
+    "municipio", "id_municipio", "diretorio_municipio", "id_municipio", "id_municipio_nome", RESULT_CODED,
+    "municipio", ["ano", "id_municipio", "id_municipio_nome", "serie", "rede", *_RESULTS],
+)
+EXTRACT_STATE_RESULTS_SQL = _extract_sql(
+    "uf", "sigla_uf", "diretorio_uf", "sigla", "sigla_uf_nome", RESULT_CODED,
+    "uf", ["ano", "sigla_uf", "sigla_uf_nome", "serie", "rede", *_RESULTS],
+)
+EXTRACT_MUNICIPAL_TARGETS_SQL = _extract_sql(
+    "meta_alfabetizacao_municipio", "id_municipio", "diretorio_municipio", "id_municipio", "id_municipio_nome", [],
+    "", ["ano", "id_municipio", "id_municipio_nome", "rede", "taxa_alfabetizacao", *TARGETS,
+         "nivel_alfabetizacao", "percentual_participacao"],
+)
+EXTRACT_STATE_TARGETS_SQL = _extract_sql(
+    "meta_alfabetizacao_uf", "sigla_uf", "diretorio_uf", "sigla", "sigla_uf_nome", [],
+    "", ["ano", "sigla_uf", "sigla_uf_nome", "rede", "taxa_alfabetizacao", *TARGETS, "percentual_participacao"],
+)
+EXTRACT_NATIONAL_TARGETS_SQL = (
+    f"SELECT ano, rede, taxa_alfabetizacao, {', '.join(TARGETS)}, percentual_participacao FROM meta_alfabetizacao_brasil"
+)

@@ -5,10 +5,17 @@ from __future__ import annotations
 
 import pytest
 
-from estrato.plans import audits, events, gold, indicators, proficiency, silver, targets
+from estrato.plans import audits, events, extracts, gold, indicators, proficiency, silver, sql, targets
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
+    ("extract_students", extracts.extract_students, extracts.EXTRACT_STUDENTS_SQL, False),
+    ("extract_municipal_results", extracts.extract_municipal_results, extracts.EXTRACT_MUNICIPAL_RESULTS_SQL, False),
+    ("extract_state_results", extracts.extract_state_results, extracts.EXTRACT_STATE_RESULTS_SQL, False),
+    ("extract_municipal_targets", extracts.extract_municipal_targets, extracts.EXTRACT_MUNICIPAL_TARGETS_SQL, False),
+    ("extract_state_targets", extracts.extract_state_targets, extracts.EXTRACT_STATE_TARGETS_SQL, False),
+    ("extract_national_targets", extracts.extract_national_targets, extracts.EXTRACT_NATIONAL_TARGETS_SQL, False),
+    ("sql_extract", sql.sql_extract, extracts.EXTRACT_STUDENTS_SQL, False),
     ("clean_students", silver.clean_students, silver.CLEAN_STUDENTS_SQL, False),
     ("rate_by_municipality_year", gold.rate_by_municipality_year, gold.RATE_BY_MUNICIPALITY_YEAR_SQL, False),
     ("targets_vs_results", gold.targets_vs_results, gold.TARGETS_VS_RESULTS_SQL, False),
