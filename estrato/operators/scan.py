@@ -1,11 +1,12 @@
 """Ordered prefix sums within groups, computed without putting a group in one task.
 
-A window over a whole group sorts all of its rows in a single task. Here the distinct values
-of each group are first split into blocks at approximate quantiles of the values themselves
-(a mergeable sketch), block totals are summed in a small table, and each block's running sum
-is offset by the totals of the blocks before it. Block sizes stay near ``1 / blocks`` of the
-group's distinct values however large the group is; the approximation only affects balance,
-never the result.
+A window over a whole group sorts all of its rows in a single task. Here the rows are
+range-partitioned on (group, order) into ``blocks`` contiguous, ordered blocks of about equal
+size (Spark samples the keys to place the boundaries), each row is stamped with its block and
+the result is checkpointed in the shared folder, so block numbers stay fixed if a task is
+retried. Block totals are summed in a small table, and each block's running sum is offset by
+the totals of the blocks before it in the same group. No task holds more than about
+``1 / blocks`` of the rows, however large a group is.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrato.operators.enrich import broadcast_if_small, join_null_safe
+from estrato.session import shared_dir
 
 
 def prefix_sum_before(
@@ -24,20 +26,21 @@ def prefix_sum_before(
     order: str,
     value: str,
     out: str,
-    blocks: int = 1024,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: per row, the sum of ``value`` over the rows of its group whose ``order`` is
-    strictly smaller. ``order`` must be distinct within a group and not null."""
+    strictly smaller. ``order`` must be distinct within a group and not null. ``blocks``
+    defaults to the session's shuffle partition count."""
     group = list(group)
-    probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.groupBy(*group).agg(
-        F.percentile_approx(order, probs, 10 * blocks).alias("__bounds")
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + [F.col(order).asc()]
+    blocked = (
+        df.repartitionByRange(n, *keys)
+        .withColumn("__block", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    bounds = broadcast_if_small(bounds)
-    o = F.col(order)
-    blocked = join_null_safe(df, bounds, group).withColumn(
-        "__block", F.size(F.filter(F.col("__bounds"), lambda b: b < o))
-    ).drop("__bounds")
     totals = blocked.groupBy(*group, "__block").agg(F.sum(value).alias("__block_sum"))
     before_blocks = Window.partitionBy(*group).orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1

@@ -50,20 +50,28 @@ def _type_ok(kind: Column, data_type: T.DataType) -> Column:
 
 def parse_events(feed: DataFrame, body_col: str = "body") -> DataFrame:
     """The feed with ``valid`` and the seven event fields added; invalid rows carry null
-    fields. Fields keep their JSON values: no trimming and no change of case."""
+    fields. Fields keep their JSON values: no trimming and no change of case.
+
+    The body is parsed once into a VARIANT column. The flag and the fields are emitted by a
+    generator (``inline`` of a one-element array), which the optimizer does not push filters
+    through, so later filters on the fields never re-parse the body.
+    """
     body = F.col(body_col)
-    v = F.try_parse_json(body)
     trimmed = F.btrim(body)
     framed = trimmed.startswith("{") & trimmed.endswith("}")
+    with_v = feed.withColumn("__v", F.try_parse_json(body))
+    v = F.col("__v")
     valid = v.isNotNull() & framed & F.schema_of_variant(v).startswith("OBJECT")
     for name, data_type in EVENT_FIELDS:
         valid = valid & _type_ok(_field_type(v, name), data_type)
-    with_v = feed.withColumn("__v", v).withColumn("valid", F.coalesce(valid, F.lit(False)))
-    fields = {
-        name: F.when(F.col("valid"), F.variant_get(F.col("__v"), f"$.{name}", data_type.simpleString()))
+    with_valid = with_v.withColumn("__valid", F.coalesce(valid, F.lit(False)))
+    ok = F.col("__valid")
+    fields = [
+        F.when(ok, F.variant_get(v, f"$.{name}", data_type.simpleString())).alias(name)
         for name, data_type in EVENT_FIELDS
-    }
-    return with_v.withColumns(fields).drop("__v")
+    ]
+    parsed = F.struct(ok.alias("valid"), *fields)
+    return with_valid.select(*[F.col(c) for c in feed.columns], F.inline(F.array(parsed)))
 
 
 def validate_events(feed: DataFrame) -> DataFrame:

@@ -68,7 +68,12 @@ def start_upsert(valid_stream: DataFrame, state_dir: str, checkpoint_dir: str) -
     stream = upsert_input(valid_stream)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, state_dir)
+        # The batch feeds two writes; keep it in memory so the feed is parsed once.
+        batch.persist()
+        try:
+            merge_batch(batch.sparkSession, batch, batch_id, state_dir)
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.foreachBatch(apply)
