@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estrato.operators.cleaning import clean_table
@@ -45,6 +45,23 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return the rows it wrote, counted by an observation during
+    the write itself instead of a second pass."""
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get["rows"])
+
+
+def counts_of(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("k"), "n") for k, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["k"]: r["n"] for r in union.collect()}
+
+
 def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str, run_date: str) -> DataFrame:
     """Store the six extracts, stamped with lineage, as the Bronze snapshot of ``run_date``.
 
@@ -53,8 +70,11 @@ def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str, run_
     counts = []
     for entity in BRONZE_ENTITIES:
         extract = extracts.ENTITY_EXTRACTS[entity](spark, source_dir)
-        path = lake.write_snapshot(extract, f"{lake_root}/bronze/{entity}", run_date, BRONZE_SOURCE)
-        counts.append((entity, _count(spark.read.parquet(path))))
+        n = write_counted(
+            extract,
+            lambda df, e=entity: lake.write_snapshot(df, f"{lake_root}/bronze/{e}", run_date, BRONZE_SOURCE),
+        )
+        counts.append((entity, n))
     return _rows(spark, counts, "entity string, row_count bigint")
 
 
@@ -71,24 +91,24 @@ def run_silver_build(spark: SparkSession, lake_root: str) -> DataFrame:
     cleaned = {e: clean_table(df) for e, df in raw.items()}
 
     students_path = f"{silver}/{SILVER_STUDENTS}"
-    lake.write_table(cleaned["dados_alunos"], students_path)
+    n_students = write_counted(cleaned["dados_alunos"], lambda df: lake.write_table(df, students_path))
     students = lake.read_table(spark, students_path)
 
     landed = read_landed(spark, f"{bronze}/{EVENTS_ENTITY}").select(*EVENT_COLUMNS)
-    events_clean = clean_events(landed)
     events_path = f"{silver}/{SILVER_EVENTS}"
     n_landed = _count(landed)
+    n_events = 0
     if n_landed:
-        lake.write_table(events_clean, events_path)
-        n_events = _count(lake.read_table(spark, events_path))
-    else:
-        n_events = 0
+        n_events = write_counted(clean_events(landed), lambda df: lake.write_table(df, events_path))
 
+    small = [e for e in BRONZE_ENTITIES if e != "dados_alunos"]
+    counted = counts_of({f"before:{e}": raw[e] for e in BRONZE_ENTITIES})
+    counted.update(counts_of({f"after:{e}": cleaned[e] for e in small}))
+    counted["after:dados_alunos"] = n_students
     unmatched = count_unmatched(students, cleaned["municipio"], "id_municipio").first()["unmatched"]
     rows = []
     for e in BRONZE_ENTITIES:
-        before = _count(raw[e])
-        after = _count(students) if e == "dados_alunos" else _count(cleaned[e])
+        before, after = counted[f"before:{e}"], counted[f"after:{e}"]
         rows.append((e, before, before - after, after, unmatched if e == "dados_alunos" else None))
     rows.append((EVENTS_ENTITY, n_landed, n_landed - n_events, n_events, None))
 
@@ -128,12 +148,18 @@ def run_gold_build(spark: SparkSession, lake_root: str) -> DataFrame:
         lake.read_latest_snapshot(spark, f"{lake_root}/bronze/meta_alfabetizacao_municipio")
     )
     out = f"{lake_root}/gold"
-    lake.write_table(gold.municipal_indicator(students), f"{out}/indicador_por_municipio")
+    counts = {}
+    counts["indicador_por_municipio"] = write_counted(
+        gold.municipal_indicator(students), lambda df: lake.write_table(df, f"{out}/indicador_por_municipio")
+    )
     indicator = lake.read_table(spark, f"{out}/indicador_por_municipio")
-    lake.write_table(gold.attach_targets(indicator, targets), f"{out}/metas_vs_resultados")
-    lake.write_table(gold.rate_trend(students).coalesce(1), f"{out}/evolucao_temporal")
-    counts = [(t, _count(lake.read_table(spark, f"{out}/{t}"))) for t in GOLD_TABLES]
-    return _rows(spark, counts, "table_name string, row_count bigint")
+    counts["metas_vs_resultados"] = write_counted(
+        gold.attach_targets(indicator, targets), lambda df: lake.write_table(df, f"{out}/metas_vs_resultados")
+    )
+    counts["evolucao_temporal"] = write_counted(
+        gold.rate_trend(students).coalesce(1), lambda df: lake.write_table(df, f"{out}/evolucao_temporal")
+    )
+    return _rows(spark, [(t, counts[t]) for t in GOLD_TABLES], "table_name string, row_count bigint")
 
 
 def run_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str, run_date: str) -> DataFrame:
