@@ -265,3 +265,7 @@ SELECT uf_norm AS uf_sigla, ano, event_id, event_type, event_time AS event_ts, t
        meta_pactuada, CAST(n_events AS BIGINT) AS eventos
 FROM ranked WHERE rn = 1
 """
+
+EVENT_QUARANTINE_SQL = f"""WITH {VALIDATED_SQL}
+SELECT v.seq, v.arrival_ts, e.body FROM validated v JOIN eventos e ON v.seq = e.seq WHERE NOT v.valid
+"""

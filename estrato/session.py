@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "estrato") -> SparkSession:
     """A session configured for these jobs: adaptive execution (partition coalescing and skew
-    splitting), UTC time zone, Arrow transfer and no web UI."""
+    splitting), UTC time zone, Arrow transfer, the RocksDB state store for streaming state
+    that can outgrow memory, and no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -20,6 +21,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

@@ -56,6 +56,7 @@ CASES = [
     ("computed_vs_published_rate", targets.computed_vs_published_rate, targets.COMPUTED_VS_PUBLISHED_RATE_SQL, False),
     ("state_computed_vs_published_rate", targets.state_computed_vs_published_rate, targets.STATE_COMPUTED_VS_PUBLISHED_RATE_SQL, False),
     ("validate_events", events.validate_events, events.VALIDATE_EVENTS_SQL, False),
+    ("event_quarantine", events.event_quarantine, events.EVENT_QUARANTINE_SQL, False),
     ("stream_land_events", events.stream_land_events, events.STREAM_LAND_EVENTS_SQL, False),
     ("stream_clean_events", events.stream_clean_events, events.STREAM_CLEAN_EVENTS_SQL, False),
     ("late_event_report", events.late_event_report, events.LATE_EVENT_REPORT_SQL, False),
