@@ -306,3 +306,98 @@ TABLE_VOLUMES_SQL = " UNION ALL ".join(
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS BIGINT) AS colunas FROM {t}"
     for t in SOURCE_TABLES
 )
+
+
+def _cleaned_extract_sql(extract_sql: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB: an extract cleaned as the Silver job cleans it (keys normalised, NaN as null,
+    exact duplicates removed). ``columns`` are (name, kind) with kind 'double' or 'other'."""
+    select = []
+    for name, kind in columns:
+        if name == "id_municipio":
+            select.append(f"{oracle_sql.pad_sql(name)} AS {name}")
+        elif name in ("sigla_uf", "uf_sigla"):
+            select.append(f"{oracle_sql.code_sql(name)} AS {name}")
+        elif kind == "double":
+            select.append(f"{oracle_sql.nan_null_sql(name)} AS {name}")
+        else:
+            select.append(name)
+    return f"SELECT DISTINCT {', '.join(select)} FROM ({extract_sql}) x"
+
+
+def _entity_columns():
+    from estrato.plans.schema import LEVELS, TARGETS
+
+    results = [("taxa_alfabetizacao", "double"), ("media_portugues", "double")] + [(c, "double") for c in LEVELS]
+    targets = [(c, "double") for c in TARGETS]
+    return {
+        "uf": [("ano", "o"), ("sigla_uf", "o"), ("sigla_uf_nome", "o"), ("serie", "o"), ("rede", "o"), *results],
+        "municipio": [("ano", "o"), ("id_municipio", "o"), ("id_municipio_nome", "o"), ("serie", "o"), ("rede", "o"), *results],
+        "meta_alfabetizacao_brasil": [("ano", "o"), ("rede", "o"), ("taxa_alfabetizacao", "double"), *targets,
+                                      ("percentual_participacao", "double")],
+        "meta_alfabetizacao_uf": [("ano", "o"), ("sigla_uf", "o"), ("sigla_uf_nome", "o"), ("rede", "o"),
+                                  ("taxa_alfabetizacao", "double"), *targets, ("percentual_participacao", "double")],
+        "meta_alfabetizacao_municipio": [("ano", "o"), ("id_municipio", "o"), ("id_municipio_nome", "o"), ("rede", "o"),
+                                         ("taxa_alfabetizacao", "double"), *targets, ("nivel_alfabetizacao", "o"),
+                                         ("percentual_participacao", "double")],
+    }
+
+
+def _cleaned_entities_sql() -> dict[str, str]:
+    from estrato.plans import events as event_plans
+
+    sources = {
+        "uf": extracts.EXTRACT_STATE_RESULTS_SQL,
+        "municipio": extracts.EXTRACT_MUNICIPAL_RESULTS_SQL,
+        "meta_alfabetizacao_brasil": extracts.EXTRACT_NATIONAL_TARGETS_SQL,
+        "meta_alfabetizacao_uf": extracts.EXTRACT_STATE_TARGETS_SQL,
+        "meta_alfabetizacao_municipio": extracts.EXTRACT_MUNICIPAL_TARGETS_SQL,
+    }
+    out = {"dados_alunos": oracle_sql.CLEAN_STUDENTS_SQL}
+    for e, cols in _entity_columns().items():
+        out[e] = _cleaned_extract_sql(sources[e], cols)
+    out["streaming_eventos"] = event_plans.STREAM_CLEAN_EVENTS_SQL
+    return out
+
+
+def _profile_sql(entity: str, body: str, columns: list[str]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{entity}' AS entity, '{c}' AS column_name, "
+        f"{oracle_sql.pct_sql(f'count(*) FILTER (WHERE {c} IS NULL)', 'count(*)')} AS null_pct FROM t HAVING count(*) > 0"
+        for c in columns
+    )
+    return f"SELECT * FROM (WITH t AS ({body}) SELECT * FROM ({parts})) WHERE null_pct > 0"
+
+
+def _entity_null_profiles_sql() -> str:
+    from estrato.sources.events import EVENT_COLUMNS
+
+    cleaned = _cleaned_entities_sql()
+    columns = {e: [c for c, _ in cols] for e, cols in _entity_columns().items()}
+    columns["dados_alunos"] = _STUDENT_COLUMNS
+    columns["streaming_eventos"] = EVENT_COLUMNS
+    return " UNION ALL ".join(_profile_sql(e, cleaned[e], columns[e]) for e in cleaned)
+
+
+ENTITY_NULL_PROFILES_SQL = _entity_null_profiles_sql()
+
+
+def _integrity_sql() -> str:
+    cleaned = _cleaned_entities_sql()
+    municipio_dir = f"(SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS k FROM diretorio_municipio)"
+    uf_dir = "(SELECT DISTINCT sigla AS k FROM diretorio_uf)"
+    checks = [
+        ("dados_alunos", "id_municipio", "diretorio_municipio", municipio_dir),
+        ("municipio", "id_municipio", "diretorio_municipio", municipio_dir),
+        ("meta_alfabetizacao_municipio", "id_municipio", "diretorio_municipio", municipio_dir),
+        ("uf", "sigla_uf", "diretorio_uf", uf_dir),
+        ("meta_alfabetizacao_uf", "sigla_uf", "diretorio_uf", uf_dir),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS ref_table, "
+        f"CAST(count(*) AS BIGINT) AS orphan_rows, count(*) = 0 AS passed "
+        f"FROM ({cleaned[t]}) child WHERE NOT EXISTS (SELECT 1 FROM {ref} p WHERE p.k IS NOT DISTINCT FROM child.{c})"
+        for t, c, r, ref in checks
+    )
+
+
+REFERENTIAL_INTEGRITY_CHECK_SQL = _integrity_sql()

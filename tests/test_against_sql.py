@@ -44,6 +44,8 @@ CASES = [
     ("municipality_key_audit", audits.municipality_key_audit, audits.MUNICIPALITY_KEY_AUDIT_SQL, False),
     ("legacy_code_repair", audits.legacy_code_repair, audits.LEGACY_CODE_REPAIR_SQL, False),
     ("table_volumes", audits.table_volumes, audits.TABLE_VOLUMES_SQL, False),
+    ("referential_integrity_check", audits.referential_integrity_check, audits.REFERENTIAL_INTEGRITY_CHECK_SQL, False),
+    ("entity_null_profiles", audits.entity_null_profiles, audits.ENTITY_NULL_PROFILES_SQL, False),
     ("target_gap_ranking", targets.target_gap_ranking, targets.TARGET_GAP_RANKING_SQL, False),
     ("target_attainment_by_state", targets.target_attainment_by_state, targets.TARGET_ATTAINMENT_BY_STATE_SQL, False),
     ("rate_year_over_year", targets.rate_year_over_year, targets.RATE_YEAR_OVER_YEAR_SQL, False),
