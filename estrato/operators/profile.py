@@ -58,3 +58,10 @@ def table_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in a repeatable order: ``order_by`` (default all columns), nulls
+    last. Spark plans this as a distributed top-k: each task keeps its own ``n`` best rows."""
+    cols = order_by or df.columns
+    return df.orderBy(*[F.col(quoted(c)).asc_nulls_last() for c in cols]).limit(n)

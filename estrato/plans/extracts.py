@@ -170,3 +170,18 @@ EXTRACT_STATE_TARGETS_SQL = _extract_sql(
 EXTRACT_NATIONAL_TARGETS_SQL = (
     f"SELECT ano, rede, taxa_alfabetizacao, {', '.join(TARGETS)}, percentual_participacao FROM meta_alfabetizacao_brasil"
 )
+
+
+def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the student extract, ordered by every column so the preview is
+    the same on every run."""
+    from estrato.operators.profile import preview_rows as top_rows
+
+    return top_rows(extract_students(spark, source_dir), n)
+
+
+PREVIEW_ROWS_SQL = (
+    f"SELECT * FROM ({EXTRACT_STUDENTS_SQL}) x ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in STUDENT_COLUMNS)
+    + " LIMIT 5"
+)

@@ -16,6 +16,7 @@ CASES = [
     ("extract_state_targets", extracts.extract_state_targets, extracts.EXTRACT_STATE_TARGETS_SQL, False),
     ("extract_national_targets", extracts.extract_national_targets, extracts.EXTRACT_NATIONAL_TARGETS_SQL, False),
     ("sql_extract", sql.sql_extract, extracts.EXTRACT_STUDENTS_SQL, False),
+    ("preview_rows", extracts.preview_rows, extracts.PREVIEW_ROWS_SQL, True),
     ("clean_students", silver.clean_students, silver.CLEAN_STUDENTS_SQL, False),
     ("rate_by_municipality_year", gold.rate_by_municipality_year, gold.RATE_BY_MUNICIPALITY_YEAR_SQL, False),
     ("targets_vs_results", gold.targets_vs_results, gold.TARGETS_VS_RESULTS_SQL, False),
