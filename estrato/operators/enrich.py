@@ -11,41 +11,67 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estrato.operators.columns import quoted
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them.
-
-    Meant for small dimensions (a dictionary, a directory), never for a fact table.
-    """
-    return fit_broadcast([df], max_rows)[0]
-
-
-def fit_broadcast(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
-    """For each of several small dimensions, whether it holds at most ``max_rows`` rows, all
-    counted in one job (each scan stops after ``max_rows + 1`` rows)."""
+# Largest estimated size, in bytes, of a side that is shipped whole to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Per-row overhead and assumed size of a text value when estimating a row's width.
+ROW_OVERHEAD_BYTES = 16
+TEXT_BYTES = 48
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A generous estimate of one row's size in memory: 8 bytes per fixed-width value and
+    ``TEXT_BYTES`` per text or binary value, plus a per-row overhead."""
+    width = ROW_OVERHEAD_BYTES
+    for field in schema.fields:
+        t = field.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            width += TEXT_BYTES
+        elif isinstance(t, T.StructType):
+            width += estimated_row_bytes(t)
+        elif isinstance(t, (T.ArrayType, T.MapType)):
+            width += 8 * TEXT_BYTES
+        else:
+            width += 8
+    return width
+
+
+def row_limit(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> int:
+    """How many rows of ``df`` fit the broadcast budget."""
+    return max(1, max_bytes // estimated_row_bytes(df.schema))
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` fits the broadcast budget. Meant for small dimensions (a dictionary, a
+    directory, an aggregated key table), never for a fact table."""
+    return fit_broadcast([df], max_bytes)[0]
+
+
+def fit_broadcast(dfs: Sequence[DataFrame], max_bytes: int = BROADCAST_BYTE_LIMIT) -> list[bool]:
+    """For each of several small dimensions, whether its rows fit ``max_bytes`` by the
+    estimated row width. All are counted in one job, each scan stopping one row past its
+    bound, so a large table is never read whole."""
     if not dfs:
         return []
+    limits = [row_limit(df, max_bytes) for df in dfs]
     parts = [
-        df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
-        for i, df in enumerate(dfs)
+        df.limit(n + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
+        for i, (df, n) in enumerate(zip(dfs, limits))
     ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     counts = {r["i"]: r["count"] for r in union.collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+    return [counts.get(i, 0) <= n for i, n in enumerate(limits)]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged,
-    so that Spark plans a shuffle join for a larger side."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it fits the budget, else unchanged, so that Spark
+    plans a shuffle join for a larger side."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def dictionary_rows(dictionary: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -75,7 +101,7 @@ def decode_columns(
     dictionary: DataFrame,
     table: str,
     columns: Sequence[str],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Replace each coded column by its label from the dictionary of ``table``.
@@ -87,7 +113,7 @@ def decode_columns(
     # One size check covers every slice of this table.
     small = broadcast
     if small is None:
-        small = fits_broadcast(dictionary_rows(dictionary, table, columns), max_broadcast_rows)
+        small = fits_broadcast(dictionary_rows(dictionary, table, columns), max_broadcast_bytes)
     out = df
     for i, c in enumerate(columns):
         code_alias, label_alias = f"__code_{i}", f"__label_{i}"
@@ -112,7 +138,7 @@ def directory_lookup(
     directory_key: str,
     directory_name: str,
     out_col: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Add ``out_col`` from the distinct (key, name) pairs of a directory, by exact key match.
@@ -123,7 +149,7 @@ def directory_lookup(
     """
     small = broadcast
     if small is None:
-        small = fits_broadcast(directory, max_broadcast_rows)
+        small = fits_broadcast(directory, max_broadcast_bytes)
     pairs = directory.select(
         F.col(quoted(directory_key)).alias("__dir_key"),
         F.col(quoted(directory_name)).alias(out_col),
@@ -143,11 +169,11 @@ def orphan_rows(
     reference: DataFrame,
     key: str,
     reference_key: str | None = None,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Rows of ``df`` whose key is not among the reference values; null matches only null."""
     ref = distinct_key_values(reference, reference_key or key)
-    ref = broadcast_if_small(ref, max_broadcast_rows)
+    ref = broadcast_if_small(ref, max_broadcast_bytes)
     return df.join(ref, df[quoted(key)].eqNullSafe(ref["__ref_key"]), "left_anti")
 
 
@@ -156,13 +182,13 @@ def count_unmatched(
     reference: DataFrame,
     key: str,
     reference_key: str | None = None,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """One row (rows, unmatched): every row counts; nothing is dropped from ``df``."""
     ref = distinct_key_values(reference, reference_key or key).withColumn(
         "__matched", F.lit(True)
     )
-    ref = broadcast_if_small(ref, max_broadcast_rows)
+    ref = broadcast_if_small(ref, max_broadcast_bytes)
     marked = df.join(ref, df[quoted(key)].eqNullSafe(ref["__ref_key"]), "left")
     return marked.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),

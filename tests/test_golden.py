@@ -102,3 +102,12 @@ def test_column_name_collision_fails_at_once(spark):
     df = spark.createDataFrame([(1, 2)], "A int, ` a` int")
     with pytest.raises(ValueError):
         normalize_column_names(df)
+
+
+def test_broadcast_check_respects_the_byte_budget(spark):
+    from estrato.operators.enrich import estimated_row_bytes, fit_broadcast
+
+    df = spark.range(1000).selectExpr("id", "cast(id as string) AS s")
+    width = estimated_row_bytes(df.schema)
+    assert fit_broadcast([df], max_bytes=width * 1000) == [True]
+    assert fit_broadcast([df], max_bytes=width * 999) == [False]
