@@ -24,6 +24,9 @@ EVENT_FIELDS: list[tuple[str, T.DataType]] = [
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
 EVENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EVENT_FIELDS])
 
+# White space JSON allows around a value: space, tab, line feed and carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
 # Schema of the raw feed.
 FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), True),
@@ -57,7 +60,7 @@ def parse_events(feed: DataFrame, body_col: str = "body") -> DataFrame:
     through, so later filters on the fields never re-parse the body.
     """
     body = F.col(body_col)
-    trimmed = F.btrim(body)
+    trimmed = F.btrim(body, F.lit(JSON_WHITESPACE))
     framed = trimmed.startswith("{") & trimmed.endswith("}")
     with_v = feed.withColumn("__v", F.try_parse_json(body))
     v = F.col("__v")
