@@ -6,29 +6,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from estrato.functions.numeric import is_missing, percent_of, safe_ratio
+from estrato.functions.numeric import percent_of, safe_ratio
 from estrato.operators.columns import quoted
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_counts(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """One row per column: (column_name, nulls, rows), NaN counting as null in float columns.
 
-    All counts come from one aggregate over the table.
+    All counts come from one aggregate over the table; the aggregate is written as SQL
+    expressions so that building it costs one call per column.
     """
     fields = [f for f in df.schema.fields if f.name not in set(exclude)]
-    aggs = [F.count(F.lit(1)).cast("long").alias("__rows")] + [
-        F.count_if(is_missing(F.col(quoted(f.name)), f.dataType)).cast("long").alias(f"__m{i}")
-        for i, f in enumerate(fields)
-    ]
-    counts = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"__m{i}").alias("nulls"))
-            for i, f in enumerate(fields)
-        ]
+    aggs = ["count(1) AS __rows"]
+    for i, f in enumerate(fields):
+        c = quoted(f.name)
+        missing = f"{c} IS NULL"
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            missing = f"({c} IS NULL OR isnan({c}))"
+        aggs.append(f"count_if({missing}) AS __m{i}")
+    counts = df.agg(*[F.expr(a) for a in aggs])
+    pairs = ", ".join(f"{_sql_string(f.name)}, __m{i}" for i, f in enumerate(fields))
+    return counts.selectExpr(
+        f"stack({len(fields)}, {pairs}) AS (column_name, nulls)", "__rows AS rows"
     )
-    return counts.select(F.inline(entries), F.col("__rows").alias("rows"))
 
 
 def null_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,8 @@ Layout under a lake root::
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,14 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 6) -> dict[str, int]:
+    """Run independent Spark jobs from several driver threads so that their stages share the
+    cluster instead of queueing; returns each task's result by name."""
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def counts_of(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several DataFrames, computed in one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("k"), "n") for k, df in frames.items()]
@@ -67,15 +77,17 @@ def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str, run_
 
     Contents are not cleaned. Returns (entity, row_count) counted from what was stored.
     """
-    counts = []
-    for entity in BRONZE_ENTITIES:
-        extract = extracts.ENTITY_EXTRACTS[entity](spark, source_dir)
-        n = write_counted(
-            extract,
-            lambda df, e=entity: lake.write_snapshot(df, f"{lake_root}/bronze/{e}", run_date, BRONZE_SOURCE),
-        )
-        counts.append((entity, n))
-    return _rows(spark, counts, "entity string, row_count bigint")
+    def store(entity: str) -> Callable[[], int]:
+        def task() -> int:
+            extract = extracts.ENTITY_EXTRACTS[entity](spark, source_dir)
+            return write_counted(
+                extract,
+                lambda df: lake.write_snapshot(df, f"{lake_root}/bronze/{entity}", run_date, BRONZE_SOURCE),
+            )
+        return task
+
+    counts = run_concurrently({e: store(e) for e in BRONZE_ENTITIES})
+    return _rows(spark, [(e, counts[e]) for e in BRONZE_ENTITIES], "entity string, row_count bigint")
 
 
 def run_silver_build(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -91,37 +103,59 @@ def run_silver_build(spark: SparkSession, lake_root: str) -> DataFrame:
     cleaned = {e: clean_table(df) for e, df in raw.items()}
 
     students_path = f"{silver}/{SILVER_STUDENTS}"
-    n_students = write_counted(cleaned["dados_alunos"], lambda df: lake.write_table(df, students_path))
-    students = lake.read_table(spark, students_path)
-
-    landed = read_landed(spark, f"{bronze}/{EVENTS_ENTITY}").select(*EVENT_COLUMNS)
     events_path = f"{silver}/{SILVER_EVENTS}"
-    n_landed = _count(landed)
-    n_events = 0
-    if n_landed:
-        n_events = write_counted(clean_events(landed), lambda df: lake.write_table(df, events_path))
-
+    landed = read_landed(spark, f"{bronze}/{EVENTS_ENTITY}").select(*EVENT_COLUMNS)
     small = [e for e in BRONZE_ENTITIES if e != "dados_alunos"]
-    counted = counts_of({f"before:{e}": raw[e] for e in BRONZE_ENTITIES})
-    counted.update(counts_of({f"after:{e}": cleaned[e] for e in small}))
-    counted["after:dados_alunos"] = n_students
-    unmatched = count_unmatched(students, cleaned["municipio"], "id_municipio").first()["unmatched"]
-    rows = []
-    for e in BRONZE_ENTITIES:
-        before, after = counted[f"before:{e}"], counted[f"after:{e}"]
-        rows.append((e, before, before - after, after, unmatched if e == "dados_alunos" else None))
-    rows.append((EVENTS_ENTITY, n_landed, n_landed - n_events, n_events, None))
+
+    def store_events() -> int:
+        if not _count(landed):
+            return 0
+        return write_counted(clean_events(landed), lambda df: lake.write_table(df, events_path))
+
+    counted: dict[str, int] = {}
+
+    def count_entities() -> int:
+        counted.update(counts_of({f"before:{e}": raw[e] for e in BRONZE_ENTITIES}))
+        counted.update(counts_of({f"after:{e}": cleaned[e] for e in small}))
+        return 0
+
+    # Independent jobs run side by side: the students, the events and the entity counts.
+    stored = run_concurrently({
+        "students": lambda: write_counted(cleaned["dados_alunos"], lambda df: lake.write_table(df, students_path)),
+        "events": store_events,
+        "landed": lambda: _count(landed),
+        "counts": count_entities,
+    })
+    counted["after:dados_alunos"] = stored["students"]
+    n_landed, n_events = stored["landed"], stored["events"]
+    students = lake.read_table(spark, students_path)
 
     profiles = [null_profile(students, ("_ingestion_date", "_source")).select(F.lit("dados_alunos").alias("entity"), "*")]
-    for e in BRONZE_ENTITIES:
-        if e != "dados_alunos":
-            profiles.append(null_profile(cleaned[e], ("_ingestion_date", "_source")).select(F.lit(e).alias("entity"), "*"))
-    if n_landed:
+    for e in small:
+        profiles.append(null_profile(cleaned[e], ("_ingestion_date", "_source")).select(F.lit(e).alias("entity"), "*"))
+    if n_events:
         profiles.append(null_profile(lake.read_table(spark, events_path)).select(F.lit(EVENTS_ENTITY).alias("entity"), "*"))
     profile = profiles[0]
     for p in profiles[1:]:
         profile = profile.unionByName(p)
-    lake.write_table(profile, f"{silver}/null_profile")
+
+    unmatched_box: dict[str, int] = {}
+
+    def unmatched_students() -> int:
+        row = count_unmatched(students, cleaned["municipio"], "id_municipio").first()
+        unmatched_box["n"] = row["unmatched"]
+        return 0
+
+    run_concurrently({
+        "unmatched": unmatched_students,
+        "profile": lambda: write_counted(profile, lambda df: lake.write_table(df, f"{silver}/null_profile")),
+    })
+    unmatched = unmatched_box["n"]
+    rows = []
+    for e in BRONZE_ENTITIES:
+        before, after = counted[f"before:{e}"], counted[f"after:{e}"]
+        rows.append((e, before, before - after, after, unmatched if e == "dados_alunos" else None))
+    rows.append((EVENTS_ENTITY, n_landed, n_landed - n_events, n_events, None))
     return _rows(
         spark, rows,
         "entity string, rows_before bigint, duplicates_removed bigint, rows_after bigint, unmatched bigint",
@@ -148,17 +182,24 @@ def run_gold_build(spark: SparkSession, lake_root: str) -> DataFrame:
         lake.read_latest_snapshot(spark, f"{lake_root}/bronze/meta_alfabetizacao_municipio")
     )
     out = f"{lake_root}/gold"
-    counts = {}
-    counts["indicador_por_municipio"] = write_counted(
-        gold.municipal_indicator(students), lambda df: lake.write_table(df, f"{out}/indicador_por_municipio")
-    )
-    indicator = lake.read_table(spark, f"{out}/indicador_por_municipio")
-    counts["metas_vs_resultados"] = write_counted(
-        gold.attach_targets(indicator, targets), lambda df: lake.write_table(df, f"{out}/metas_vs_resultados")
-    )
-    counts["evolucao_temporal"] = write_counted(
-        gold.rate_trend(students).coalesce(1), lambda df: lake.write_table(df, f"{out}/evolucao_temporal")
-    )
+
+    def indicator_and_targets() -> int:
+        n = write_counted(
+            gold.municipal_indicator(students), lambda df: lake.write_table(df, f"{out}/indicador_por_municipio")
+        )
+        indicator = lake.read_table(spark, f"{out}/indicador_por_municipio")
+        counts["metas_vs_resultados"] = write_counted(
+            gold.attach_targets(indicator, targets), lambda df: lake.write_table(df, f"{out}/metas_vs_resultados")
+        )
+        return n
+
+    def trend() -> int:
+        return write_counted(
+            gold.rate_trend(students).coalesce(1), lambda df: lake.write_table(df, f"{out}/evolucao_temporal")
+        )
+
+    counts: dict[str, int] = {}
+    counts.update(run_concurrently({"indicador_por_municipio": indicator_and_targets, "evolucao_temporal": trend}))
     return _rows(spark, [(t, counts[t]) for t in GOLD_TABLES], "table_name string, row_count bigint")
 
 
