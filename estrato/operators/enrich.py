@@ -153,9 +153,13 @@ def directory_lookup(
     pairs = directory.select(
         F.col(quoted(directory_key)).alias("__dir_key"),
         F.col(quoted(directory_name)).alias(out_col),
-    ).distinct()
+    )
     if small:
-        pairs = F.broadcast(pairs)
+        # A directory within the broadcast budget is de-duplicated in one task, without a
+        # shuffle, and then shipped to every task.
+        pairs = F.broadcast(pairs.coalesce(1).distinct())
+    else:
+        pairs = pairs.distinct()
     return df.join(pairs, df[quoted(key)] == pairs["__dir_key"], "left").drop("__dir_key")
 
 
