@@ -9,7 +9,6 @@ Dimensions are broadcast after a size check, so the fact table is scanned once w
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estrato.operators.enrich import decode_columns, dictionary_rows, directory_lookup, fit_broadcast
 from estrato.plans import oracle_sql

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from estrato.functions.numeric import label_flag, percent_of, round2, safe_ratio
 from estrato.functions.text import normalize_code, zero_pad_key
 from estrato.operators.dedup import drop_exact_duplicates
-from estrato.operators.enrich import broadcast_if_small
 from estrato.plans import gold, indicators, oracle_sql, silver
 from estrato.plans.schema import (
     LEVELS, PUBLIC_NETWORK, PUBLIC_NETWORKS, TARGET_PREFIX, TARGET_YEARS, TARGETS, YES,

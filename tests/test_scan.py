@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from estrato.operators.scan import prefix_sum_before
 from estrato.plans.proficiency import best_cutoff
