@@ -102,3 +102,17 @@ def test_upsert_replay_of_a_batch_changes_nothing(spark, scratch):
     once = sorted((tuple(r) for r in upsert.read_state(spark, state).collect()), key=repr)
     upsert.merge_batch(spark, ev, 0, state)
     assert sorted((tuple(r) for r in upsert.read_state(spark, state).collect()), key=repr) == once
+
+
+def test_watermarked_cleaning_drops_repeats_and_very_late_events(spark, scratch):
+    rows = _feed_rows()
+    feed, silver, ckpt = (os.path.join(scratch, d) for d in ("feed", "silver", "ckpt"))
+    for part in (rows[:2], rows[2:]):
+        _write_round(spark, part, feed)
+        stream = landing.landing_records(feed_stream(spark, feed))
+        q = cleaning.start_silver_events(cleaning.clean_events_within_watermark(stream, "1 hour"), silver, ckpt)
+        q.awaitTermination()
+    ids = sorted(r.event_id for r in spark.read.parquet(silver).collect() if r.event_id)
+    # e1's resend is dropped as a repeat, e2's correction is a new record, and e5 (days older
+    # than the watermark after the first round) is dropped as late.
+    assert ids == ["e1", "e2", "e2"]
