@@ -207,7 +207,7 @@ def entity_null_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(parts)
 
 
-# Reference SQL (DuckDB, over the source tables) stating what the audit queries return.
+# DuckDB SQL over the source tables, stating what the audit queries return.
 _STUDENT_COLUMNS = [
     "ano", "id_municipio", "id_municipio_nome", "id_escola", "id_aluno", "caderno", "serie", "rede",
     "presenca", "preenchimento_caderno", "alfabetizado", "proficiencia", "peso_aluno",

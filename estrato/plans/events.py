@@ -170,7 +170,7 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert.read_state(spark, f"{root}/state_table")
 
 
-# Reference SQL (DuckDB, over the source tables) stating what the event queries return.
+# DuckDB SQL over the source tables, stating what the event queries return.
 def _string_ok(f: str) -> str:
     return f"coalesce(json_type(j, '$.{f}') IN ('VARCHAR', 'NULL'), true)"
 

@@ -133,7 +133,7 @@ ENTITY_EXTRACTS = {
 }
 
 
-# Reference SQL (DuckDB, over the source tables) stating what the extracts return.
+# DuckDB SQL over the source tables, stating what the extracts return.
 def _extract_sql(source: str, key: str, dir_table: str, dir_key: str, name_col: str,
                  decoded: list[str], table: str, columns: list[str]) -> str:
     joins = "\n".join(oracle_sql.decode_join_sql(table, c) for c in decoded)

@@ -72,7 +72,7 @@ def yearly_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_trend(silver.clean_students(spark, source_dir))
 
 
-# Reference SQL (DuckDB, over the source tables) stating what the Gold queries return.
+# DuckDB SQL over the source tables, stating what the Gold queries return.
 RATE_BY_MUNICIPALITY_YEAR_SQL = oracle_sql.with_students(f"""
 SELECT id_municipio, ano, {oracle_sql.rate_sql()} AS taxa_alfabetizacao_calculada,
        CAST(count(id_aluno) AS BIGINT) AS total_alunos

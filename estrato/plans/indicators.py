@@ -177,7 +177,7 @@ def top_schools_by_rate(spark: SparkSession, source_dir: str, top: int = 3) -> D
     )
 
 
-# Reference SQL (DuckDB, over the source tables) stating what these queries return.
+# DuckDB SQL over the source tables, stating what these queries return.
 _STATE_PAIRS_SQL = (
     f"(SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS dir_mun, sigla_uf FROM diretorio_municipio)"
 )

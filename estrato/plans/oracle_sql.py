@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, for DuckDB over the source tables, what the
+"""Shared pieces of the DuckDB SQL that states, over the source tables, what the
 queries return. Each query's own SQL sits beside its code; these are the common expressions."""
 
 from estrato.functions.text import UNICODE_WHITESPACE

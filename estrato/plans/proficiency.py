@@ -92,7 +92,7 @@ def proficiency_quantiles_by_state(spark: SparkSession, source_dir: str, accurac
     )
 
 
-# Reference SQL (DuckDB, over the source tables) stating what these queries return.
+# DuckDB SQL over the source tables, stating what these queries return.
 _ASSESSED = """
 , assessed AS (
   SELECT * FROM clean_students

@@ -24,5 +24,5 @@ def clean_entity(spark: SparkSession, source_dir: str, entity: str) -> DataFrame
     return clean_table(extracts.ENTITY_EXTRACTS[entity](spark, source_dir))
 
 
-# Reference SQL (DuckDB, over the source tables) stating what clean_students returns.
+# DuckDB SQL over the source tables, stating what clean_students returns.
 CLEAN_STUDENTS_SQL = oracle_sql.CLEAN_STUDENTS_SQL

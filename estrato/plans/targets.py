@@ -285,7 +285,7 @@ def state_computed_vs_published_rate(spark: SparkSession, source_dir: str) -> Da
     )
 
 
-# Reference SQL (DuckDB, over the source tables) stating what the target queries return.
+# DuckDB SQL over the source tables, stating what the target queries return.
 def _target_case(year_expr: str) -> str:
     whens = " ".join(f"WHEN {year_expr} = {y} THEN {TARGET_PREFIX}{y}" for y in TARGET_YEARS)
     return f"CASE {whens} END"
