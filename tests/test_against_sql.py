@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run by DuckDB over the same source tables, on the
+"""Each query against its DuckDB SQL over the same source tables, on the
 regular tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
