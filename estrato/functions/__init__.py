@@ -12,6 +12,7 @@ from estrato.functions.numeric import (
     label_flag,
     nan_to_null,
     percent_of,
+    percent_ratio,
     round2,
     safe_ratio,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "label_flag",
     "nan_to_null",
     "percent_of",
+    "percent_ratio",
     "round2",
     "safe_ratio",
     "iso_instant",

@@ -44,6 +44,13 @@ def percent_of(fraction: str | Column) -> Column:
     return round2(_col(fraction) * F.lit(100.0))
 
 
+def percent_ratio(numerator: str | Column, denominator: str | Column) -> Column:
+    """100 × numerator / denominator, multiplied before dividing, rounded to two decimals with
+    ties to even; null when the denominator is 0 or null. For shares written as counts."""
+    num = _col(numerator).cast("double") * F.lit(100.0)
+    return round2(F.try_divide(num, _col(denominator).cast("double")))
+
+
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator as a double, null when the denominator is 0 or null."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

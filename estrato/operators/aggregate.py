@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estrato.functions.numeric import label_flag, percent_of, safe_ratio
+from estrato.functions.numeric import label_flag, percent_of, percent_ratio
 from estrato.operators.columns import quoted
 
 
@@ -75,6 +75,6 @@ def weighted_rate_by_group(
     )
     return grouped.select(
         *[quoted(k) for k in keys],
-        percent_of(safe_ratio("__num", total_name)).alias(rate_name),
+        percent_ratio("__num", total_name).alias(rate_name),
         F.col(total_name),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estrato.functions.numeric import percent_of, safe_ratio
+from estrato.functions.numeric import percent_ratio
 from estrato.operators.columns import quoted
 
 
@@ -45,7 +45,7 @@ def null_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     counts = null_counts(df, exclude)
     return (
         counts.select(
-            "column_name", percent_of(safe_ratio("nulls", "rows")).alias("null_pct")
+            "column_name", percent_ratio("nulls", "rows").alias("null_pct")
         ).filter(F.col("null_pct") > 0)
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrato.functions.numeric import label_flag, percent_of, safe_ratio
+from estrato.functions.numeric import label_flag, percent_ratio
 from estrato.operators.enrich import join_null_safe
 from estrato.operators.scan import prefix_sum_before
 from estrato.plans import indicators, oracle_sql, silver
@@ -36,7 +36,7 @@ def label_cutoff_consistency(spark: SparkSession, source_dir: str, cutoff: float
         F.count(F.lit(1)).cast("long").alias("linhas"),
         F.count_if(agrees).cast("long").alias("concordantes"),
     )
-    return grouped.withColumn("concordancia_pct", percent_of(safe_ratio("concordantes", "linhas")))
+    return grouped.withColumn("concordancia_pct", percent_ratio("concordantes", "linhas"))
 
 
 def best_cutoff(rows: DataFrame, period: str = "ano", score: str = "proficiencia", label: str = "alfabetizado") -> DataFrame:
@@ -68,7 +68,7 @@ def best_cutoff(rows: DataFrame, period: str = "ano", score: str = "proficiencia
         (-F.col("__best.__neg")).alias("corte"),
         F.col("__best.__hits").cast("long").alias("acertos"),
         "linhas",
-        percent_of(safe_ratio(F.col("__best.__hits"), F.col("linhas"))).alias("concordancia_pct"),
+        percent_ratio(F.col("__best.__hits"), F.col("linhas")).alias("concordancia_pct"),
     )
 
 

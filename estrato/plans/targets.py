@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrato.functions.numeric import label_flag, percent_of, round2, safe_ratio
+from estrato.functions.numeric import label_flag, percent_of, percent_ratio, round2, safe_ratio
 from estrato.functions.text import normalize_code, zero_pad_key
 from estrato.operators.dedup import drop_exact_duplicates
 from estrato.plans import gold, indicators, oracle_sql, silver
@@ -69,7 +69,7 @@ def target_attainment_by_state(spark: SparkSession, source_dir: str) -> DataFram
     )
     return grouped.withColumn(
         "pct_atingiram",
-        percent_of(safe_ratio("municipios_atingiram", "municipios_com_meta")),
+        percent_ratio("municipios_atingiram", "municipios_com_meta"),
     )
 
 

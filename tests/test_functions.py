@@ -68,3 +68,11 @@ def test_normalize_code_agrees_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     got = [r[0] for r in df.select(normalize_code("x")).collect()]
     assert got == [v.strip().upper() for v in values]
+
+
+@pytest.mark.parametrize("num,den,expected", [(1, 160, 0.62), (23, 4000, 0.57), (1, 3, 33.33), (2, 0, None)])
+def test_percent_ratio_multiplies_before_dividing(spark, num, den, expected):
+    from estrato.functions import percent_ratio
+
+    df = spark.createDataFrame([(num, den)], "n long, d long")
+    assert df.select(percent_ratio("n", "d")).first()[0] == expected
