@@ -111,3 +111,25 @@ def test_broadcast_check_respects_the_byte_budget(spark):
     width = estimated_row_bytes(df.schema)
     assert fit_broadcast([df], max_bytes=width * 1000) == [True]
     assert fit_broadcast([df], max_bytes=width * 999) == [False]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from estrato.plans import audits, silver
+
+    def run():
+        students = silver.clean_students(spark, sf0001)
+        return (
+            sorted((tuple(r) for r in gold.municipal_indicator(students).collect()), key=repr),
+            [tuple(r) for r in gold.rate_trend(students).collect()],
+            sorted((tuple(r) for r in audits.quality_checks(students).collect()), key=repr),
+        )
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(run())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] == results[2]
