@@ -3,8 +3,7 @@
 A window over a whole group sorts all of its rows in a single task. Here the rows are
 range-partitioned on (group, order) into ``blocks`` contiguous, ordered blocks of about equal
 size (Spark samples the keys to place the boundaries), each row is stamped with its block and
-the result is checkpointed in the shared folder, so block numbers stay fixed if a task is
-retried. Block totals are summed in a small table, and each block's running sum is offset by
+the result is written to the shared folder, so block numbers stay fixed if a task is retried. Block totals are summed in a small table, and each block's running sum is offset by
 the totals of the blocks before it in the same group. No task holds more than about
 ``1 / blocks`` of the rows, however large a group is.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrato.operators.enrich import broadcast_if_small, join_null_safe
-from estrato.session import shared_dir
+from estrato.session import work_dir
 
 
 def prefix_sum_before(
@@ -33,14 +32,18 @@ def prefix_sum_before(
     defaults to the session's shuffle partition count."""
     group = list(group)
     spark = df.sparkSession
-    shared_dir(spark)
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + [F.col(order).asc()]
-    blocked = (
-        df.repartitionByRange(n, *keys)
-        .withColumn("__block", F.spark_partition_id())
-        .checkpoint(eager=True)
+    # The input is written once to the shared folder: placing range boundaries samples it,
+    # and reading it back keeps that sample from recomputing everything upstream. The blocked
+    # rows are written too, so block numbers stay fixed if a later task is retried.
+    root = work_dir(spark, "prefix-scan")
+    df.write.parquet(f"{root}/input")
+    stored = spark.read.parquet(f"{root}/input")
+    stored.repartitionByRange(n, *keys).withColumn("__block", F.spark_partition_id()).write.parquet(
+        f"{root}/blocks"
     )
+    blocked = spark.read.parquet(f"{root}/blocks")
     totals = blocked.groupBy(*group, "__block").agg(F.sum(value).alias("__block_sum"))
     before_blocks = Window.partitionBy(*group).orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
