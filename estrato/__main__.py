@@ -21,7 +21,9 @@ from estrato.plans import events, jobs
 from estrato.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Parse ``argv`` and run one command. A session passed in is used and left running;
+    otherwise one is built and stopped at the end."""
     parser = argparse.ArgumentParser(prog="estrato")
     parser.add_argument("command", choices=["refresh", "bronze", "land", "silver", "quality", "gold", "run"])
     parser.add_argument("query", nargs="?", help="module:function for the run command")
@@ -33,7 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; default from the environment")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    own_session = spark is None
+    if own_session:
+        spark = build_session(args.master) if args.master else build_session()
     date = args.date or jobs.today_utc()
     if args.command == "refresh":
         result = jobs.run_lake_refresh(spark, args.source, args.lake, date)
@@ -57,7 +61,8 @@ def main(argv: list[str] | None = None) -> None:
             result = None
     if result is not None:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if own_session:
+        spark.stop()
 
 
 if __name__ == "__main__":
