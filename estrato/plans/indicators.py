@@ -93,6 +93,13 @@ def weighted_rate_by_municipality(spark: SparkSession, source_dir: str) -> DataF
     return weighted_rate_by_group(_students(spark, source_dir), MUNICIPALITY_YEAR)
 
 
+def weighted_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Literacy rate per state and year weighted by the student sampling weight, states taken
+    from the municipality directory (a municipality listed under k states counts under each);
+    rows without a weight are left out of both sums."""
+    return weighted_rate_by_group(_students_with_state(spark, source_dir), ["sigla_uf", "ano"])
+
+
 def attendance_rate_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of students present at the assessment per municipality and year."""
     students = _students(spark, source_dir)
@@ -218,6 +225,13 @@ SELECT id_municipio, ano,
 FROM clean_students GROUP BY id_municipio, ano
 """)
 
+WEIGHTED_RATE_BY_STATE_SQL = oracle_sql.with_students(_STUDENTS_WITH_STATE + f"""
+SELECT sigla_uf, ano,
+       {oracle_sql.round2_sql("100.0 * sum(CASE WHEN peso_aluno IS NOT NULL AND alfabetizado = 'Sim' THEN peso_aluno ELSE 0 END) / nullif(sum(peso_aluno), 0)")} AS taxa_ponderada,
+       sum(peso_aluno) AS peso_total
+FROM sw GROUP BY sigla_uf, ano
+""")
+
 ATTENDANCE_RATE_BY_MUNICIPALITY_SQL = oracle_sql.with_students(f"""
 SELECT id_municipio, ano, {oracle_sql.rate_sql('presenca')} AS taxa_presenca, CAST(count(*) AS BIGINT) AS linhas
 FROM clean_students GROUP BY id_municipio, ano

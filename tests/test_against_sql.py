@@ -26,6 +26,7 @@ CASES = [
     ("rate_by_network", indicators.rate_by_network, indicators.RATE_BY_NETWORK_SQL, False),
     ("rate_by_school", indicators.rate_by_school, indicators.RATE_BY_SCHOOL_SQL, False),
     ("weighted_rate_by_municipality", indicators.weighted_rate_by_municipality, indicators.WEIGHTED_RATE_BY_MUNICIPALITY_SQL, False),
+    ("weighted_rate_by_state", indicators.weighted_rate_by_state, indicators.WEIGHTED_RATE_BY_STATE_SQL, False),
     ("attendance_rate_by_municipality", indicators.attendance_rate_by_municipality, indicators.ATTENDANCE_RATE_BY_MUNICIPALITY_SQL, False),
     ("present_only_rate", indicators.present_only_rate, indicators.PRESENT_ONLY_RATE_SQL, False),
     ("mean_proficiency_by_municipality", indicators.mean_proficiency_by_municipality, indicators.MEAN_PROFICIENCY_BY_MUNICIPALITY_SQL, False),
