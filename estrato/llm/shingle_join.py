@@ -134,16 +134,19 @@ def _shared(prefixes: DataFrame) -> DataFrame:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` (a < b) of two prefix lists that share enough prefix shingles and whose sizes
-    and positions of shared shingles allow the needed likeness."""
+    """Pairs ``a, b`` (a < b) of two prefix lists that share enough prefix shingles.
+
+    The sizes of a pair fix how many shingles it must share, so only the first
+    ``size - needed + matches`` shingles of either set count; this is tighter than the prefix a
+    document takes for partners of any size."""
     x, y = left.alias("x"), right.alias("y")
-    before = F.least("x.place", "y.place")
-    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    sizes = F.col("x.size") + F.col("y.size")
+    needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    spare = F.least("x.matches", "y.matches") - needed
     pairs = x.join(y, "shingle").where(
         (F.col("x.node") != F.col("y.node"))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ((100 + percent) * (before + after) >= percent * sizes)
+        & (F.col("x.place") < F.col("x.size") + spare)
+        & (F.col("y.place") < F.col("y.size") + spare)
     )
     if "component" in left.columns:
         pairs = pairs.where("x.component < y.component")
