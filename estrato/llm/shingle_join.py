@@ -101,7 +101,7 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequent: list) ->
             if not parts:
                 continue
             n = [len(p[0]) for p in parts]
-            repeat = lambda k: np.repeat(np.array([p[k] for p in parts], np.int64), n)
+            repeat = lambda k: np.repeat(np.array([p[k] for p in parts], np.int64), n)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([p[0] for p in parts]).view(np.int64)),
