@@ -18,6 +18,8 @@ from estrato.llm.corpus import Stored, read_table
 
 #: Documents rounded together in one task; the rounding error of each such group is a few words.
 GROUP_ROWS = 20_000
+#: Power of a source's size that weighs it by default: below 1, small sources gain on large ones.
+SIZE_POWER = 0.7
 #: Most times that one document may be taken.
 MOST_COPIES = 3
 
@@ -100,8 +102,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
     """One row per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of
     its source and ``copies``, how often the mix takes the document.
 
-    ``weights`` has a ``weight`` above 0 for each ``source``; without it, or for a source it leaves
-    out, the weight is 1. The mix is as long as the corpus. A null source is a source of its own,
+    ``weights`` has a ``weight`` above 0 for each ``source``, 1 for those it leaves out. Without it, a
+    source weighs its size to the power SIZE_POWER. The mix is as long as the corpus. A null source is a source of its own,
     and a document without words is never taken. Repeated rows are counted and taken separately.
     The same rows give the same copies."""
     stored = Stored(documents.sparkSession, "mix")
@@ -115,7 +117,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
     )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     if weights is None:
-        sources = sources.withColumn("weight", F.lit(1.0))
+        sources = sources.withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(SIZE_POWER)))
     else:
         named = weights.select(F.col("source").alias("of"), F.col("weight").cast("double").alias("weight"))
         sources = sources.join(named, sources["source"].eqNullSafe(named["of"]), "left").drop("of")

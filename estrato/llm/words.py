@@ -98,3 +98,15 @@ def shingle_sets(texts: Sequence[str | None], words: int = 5) -> list[np.ndarray
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def byte_groups(raw: Sequence[bytes], most: int):
+    """Bounds of consecutive groups of texts of up to ``most`` bytes; a longer text is alone."""
+    lo, held = 0, 0
+    for k, text in enumerate(raw):
+        if k > lo and held + len(text) > most:
+            yield lo, k
+            lo, held = k, 0
+        held += len(text)
+    if lo < len(raw):
+        yield lo, len(raw)
