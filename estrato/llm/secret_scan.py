@@ -127,8 +127,9 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
-    first = F.filter("spans", lambda s: s["kind"].isin(*base))
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    first = of_kinds(*base)
     return found.select(
         "doc_id", *counts, F.sha2(written(first), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
