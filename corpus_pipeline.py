@@ -19,7 +19,7 @@ from estrato.llm.shingle_join import link_similar_documents
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``; documents without an id stay."""
-    gone = dropped.select(F.col("doc_id").alias("gone")).distinct()
+    gone = dropped.select(F.col("doc_id").alias("gone"))
     return documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")
 
 
@@ -36,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, source_dir: s
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of similar documents, keep the one with the smallest id."""
-    return _without(documents, link_similar_documents(documents).where("doc_id != component_id"))
+    return _without(documents, link_similar_documents(documents).where("doc_id != component_id").hint("merge"))
 
 
 def balance_sources(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

@@ -146,7 +146,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     taken = mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
         F.max("copies").alias("copies")
     )
-    joined = documents.join(taken, documents["doc_id"] == taken["taken_id"])
+    joined = documents.join(taken.hint("merge"), documents["doc_id"] == taken["taken_id"])
     return joined.select(documents["*"], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop(
         "copy"
     )
