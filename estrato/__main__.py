@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
 
     own_session = spark is None
     if own_session:
-        spark = build_session(args.master) if args.master else build_session()
+        spark = build_session(args.master)
     date = args.date or jobs.today_utc()
     if args.command == "refresh":
         result = jobs.run_lake_refresh(spark, args.source, args.lake, date)

@@ -1,6 +1,6 @@
 """Enrichment joins: dictionary decoding, directory look-ups and key matching.
 
-All joins are equi-joins. A side is broadcast only after its row count has been checked
+All joins are equi-joins. A side is broadcast only after its bytes have been measured
 against a bound; beyond it Spark plans a shuffle join, and adaptive execution splits the
 partitions of a skewed key.
 """
@@ -8,8 +8,9 @@ partitions of a skewed key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,31 +18,17 @@ from estrato.operators.columns import quoted
 
 # Largest estimated size, in bytes, of a side that is shipped whole to every task.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-# Per-row overhead and assumed size of a text value when estimating a row's width.
+# Overhead of one row in memory, besides its values.
 ROW_OVERHEAD_BYTES = 16
-TEXT_BYTES = 48
 
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A generous estimate of one row's size in memory: 8 bytes per fixed-width value and
-    ``TEXT_BYTES`` per text or binary value, plus a per-row overhead."""
-    width = ROW_OVERHEAD_BYTES
-    for field in schema.fields:
-        t = field.dataType
-        if isinstance(t, (T.StringType, T.BinaryType)):
-            width += TEXT_BYTES
-        elif isinstance(t, T.StructType):
-            width += estimated_row_bytes(t)
-        elif isinstance(t, (T.ArrayType, T.MapType)):
-            width += 8 * TEXT_BYTES
-        else:
-            width += 8
-    return width
-
-
-def row_limit(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> int:
-    """How many rows of ``df`` fit the broadcast budget."""
-    return max(1, max_bytes // estimated_row_bytes(df.schema))
+def row_bytes(df: DataFrame) -> Column:
+    """The bytes one row takes: 8 per value, the length of its texts, and the row's overhead."""
+    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        if not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+            size = size + F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
+    return size
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
@@ -51,21 +38,13 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool
 
 
 def fit_broadcast(dfs: Sequence[DataFrame], max_bytes: int = BROADCAST_BYTE_LIMIT) -> list[bool]:
-    """For each of several small dimensions, whether its rows fit ``max_bytes`` by the
-    estimated row width. All are counted in one job, each scan stopping one row past its
-    bound, so a large table is never read whole."""
+    """For each of several dimensions, whether its rows fit ``max_bytes``. One job measures all of
+    them; every task sums the bytes of its own rows, so only sums are moved."""
     if not dfs:
         return []
-    limits = [row_limit(df, max_bytes) for df in dfs]
-    parts = [
-        df.limit(n + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
-        for i, (df, n) in enumerate(zip(dfs, limits))
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["i"]: r["count"] for r in union.collect()}
-    return [counts.get(i, 0) <= n for i, n in enumerate(limits)]
+    parts = [df.agg(F.sum(row_bytes(df)).alias("bytes")).select(F.lit(i).alias("i"), "bytes") for i, df in enumerate(dfs)]
+    sizes = {r["i"]: r["bytes"] or 0 for r in reduce(DataFrame.unionByName, parts).collect()}
+    return [sizes[i] <= max_bytes for i in range(len(dfs))]
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:

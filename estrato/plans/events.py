@@ -14,21 +14,23 @@ from estrato.functions.time import iso_instant
 from estrato.plans import oracle_sql
 from estrato.session import work_dir
 from estrato.sources import events as feed_events
-from estrato.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, utc_date
-from estrato.sources.tables import read_source
+from estrato.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, utc_date
+from estrato.sources.tables import read_source, table_path
 from estrato.streaming import cleaning, landing
 from estrato.streaming.feed import feed_stream, landed_stream, path_exists, read_landed
 
-FEED_FILE = "eventos.parquet"
-
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "eventos")
 
 
 def validate_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each raw delivery parsed against the event schema and marked valid or invalid."""
-    return feed_events.validate_events(_feed(spark, source_dir))
+    """Each raw delivery parsed against the event schema and marked valid or invalid. Invalid ones
+    are also stored with their raw body as a quarantine table in a new folder of the shared folder."""
+    feed = _feed(spark, source_dir)
+    quarantine = f"{work_dir(spark, 'validation')}/quarantine/streaming_eventos"
+    feed_events.quarantined_events(feed).write.parquet(quarantine)
+    return feed_events.validate_events(feed)
 
 
 def event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,12 +38,29 @@ def event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_events.quarantined_events(_feed(spark, source_dir))
 
 
+def receive_deliveries(spark: SparkSession, source_dir: str, root: str) -> str:
+    """Copy the deliveries that came since the last call into the inbox of ``root`` and return it.
+
+    A stream reads each file once, so rows added to a file it knows would be lost. The inbox only ever
+    gets new files, with the deliveries after the greatest ``seq`` received so far."""
+    inbox = f"{root}/inbox/eventos"
+    feed = _feed(spark, source_dir)
+    if path_exists(spark, f"{inbox}/_SUCCESS"):
+        last = spark.read.schema(FEED_SCHEMA).parquet(inbox).agg(F.max("seq")).first()[0]
+        if last is not None:
+            feed = feed.filter(F.col("seq") > last)
+    feed.write.mode("append").parquet(inbox)
+    return inbox
+
+
 def land_feed(spark: SparkSession, source_dir: str, root: str) -> str:
     """Land every delivery of the feed in ``source_dir`` under ``root``; returns the Bronze
-    event folder. Re-running with the same root resumes from the checkpoint."""
+    event folder. Re-running with the same root lands what the feed has gained since, whether in
+    new files or in a longer file of the same name."""
     bronze = f"{root}/bronze/streaming_eventos"
+    inbox = receive_deliveries(spark, source_dir, root)
     landing.land_available(
-        feed_stream(spark, source_dir, FEED_FILE), bronze, f"{root}/quarantine/streaming_eventos",
+        feed_stream(spark, inbox), bronze, f"{root}/quarantine/streaming_eventos",
         f"{root}/_checkpoints/landing",
     )
     return bronze
@@ -86,7 +105,7 @@ def stream_clean_events_watermarked(spark: SparkSession, source_dir: str, delay:
     """Silver events de-duplicated within an event-time watermark, so state stays bounded;
     events later than the watermark are dropped."""
     root = work_dir(spark, "events-wm")
-    stream = feed_stream(spark, source_dir, FEED_FILE)
+    stream = feed_stream(spark, table_path(source_dir, "eventos"))
     valid = landing.landing_records(stream)
     silver_dir = f"{root}/silver/streaming_eventos_silver"
     q = cleaning.start_silver_events(
@@ -148,7 +167,7 @@ def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import counts
 
     root = work_dir(spark, "hourly")
-    valid = landing.landing_records(feed_stream(spark, source_dir, FEED_FILE))
+    valid = landing.landing_records(feed_stream(spark, table_path(source_dir, "eventos")))
     q = counts.start_hourly_counts(valid, f"{root}/per_event", f"{root}/_checkpoints/hourly")
     q.awaitTermination()
     if q.exception() is not None:
@@ -162,7 +181,7 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import upsert
 
     root = work_dir(spark, "upsert")
-    valid = landing.landing_records(feed_stream(spark, source_dir, FEED_FILE))
+    valid = landing.landing_records(feed_stream(spark, table_path(source_dir, "eventos")))
     q = upsert.start_upsert(valid, f"{root}/state_table", f"{root}/_checkpoints/upsert")
     q.awaitTermination()
     if q.exception() is not None:

@@ -11,11 +11,10 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrato.functions.text import zero_pad_key
@@ -76,25 +75,39 @@ def risk_pipeline() -> Pipeline:
     ])
 
 
+def fitted_probability(model: PipelineModel) -> Column:
+    """The model's probability as one expression over the feature columns, so that scoring needs no
+    model object on the executors."""
+    imputer, _, scaler, logistic = model.stages
+    means = imputer.surrogateDF.first()
+    score = F.lit(float(logistic.intercept))
+    for name, weight, spread in zip(FEATURES, logistic.coefficients, scaler.std):
+        if spread:
+            value = F.coalesce(F.nanvl(F.col(name), F.lit(None).cast("double")), F.lit(float(means[name])))
+            score = score + value * F.lit(float(weight / spread))
+    return 1 / (1 + F.exp(-score))
+
+
+def fit_and_score(examples: DataFrame, features: DataFrame) -> DataFrame:
+    """Fit the model on ``examples`` and add ``prob_nao_atingir`` to ``features``; rows without a
+    target for the next year get none."""
+    as_double = {c: F.col(c).cast("double") for c in FEATURES}
+    model = risk_pipeline().fit(examples.withColumns(as_double))
+    known = F.col("meta_seguinte").isNotNull()
+    return features.withColumns(as_double).withColumn("prob_nao_atingir", F.when(known, fitted_probability(model)))
+
+
 def municipality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every municipality's latest year scored with the probability of missing next year's
-    target, with the observed outcome where it is already known."""
-    features = municipal_features(spark, source_dir).withColumn(
-        "meta_seguinte", F.col("meta_seguinte").cast("double")
+    """Every directory municipality's latest year, scored with the probability of missing next
+    year's target. A municipality without such a target has no probability."""
+    features = municipal_features(spark, source_dir)
+    known = read_source(spark, source_dir, "diretorio_municipio").select(
+        zero_pad_key(F.col("id_municipio")).alias("id_municipio")
     )
-    examples = training_examples(features)
-    for c in FEATURES:
-        features = features.withColumn(c, F.col(c).cast("double"))
-        examples = examples.withColumn(c, F.col(c).cast("double"))
-    model = risk_pipeline().fit(examples)
+    features = features.join(known.distinct(), "id_municipio", "left_semi")
     latest = features.groupBy("id_municipio").agg(F.max("ano").alias("ano"))
-    to_score = features.join(latest, ["id_municipio", "ano"], "inner")
-    scored = model.transform(to_score)
-    known = examples.select("id_municipio", "ano", F.col("label").cast("boolean").alias("nao_atingiu"))
-    out = scored.join(known, ["id_municipio", "ano"], "left")
-    return out.select(
-        "id_municipio", "ano", "taxa", "meta_seguinte",
-        vector_to_array("probability")[1].alias("prob_nao_atingir"),
-        (F.col("prediction") == 1.0).alias("previsao_nao_atingir"),
-        "nao_atingiu",
+    scored = fit_and_score(training_examples(features), features.join(latest, ["id_municipio", "ano"]))
+    return scored.select(
+        "id_municipio", "ano", "taxa", "meta_seguinte", "prob_nao_atingir",
+        (F.col("prob_nao_atingir") > 0.5).alias("previsao_nao_atingir"),
     )

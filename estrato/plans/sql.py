@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estrato.plans.schema import STUDENT_CODED
 from estrato.sources.tables import SOURCE_TABLES, read_source
 
 
@@ -21,30 +20,23 @@ def run_sql(spark: SparkSession, source_dir: str, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def _slice_cte(column: str) -> str:
-    return (
-        f"dicionario_{column} AS (\n"
-        f"    SELECT chave AS chave_{column}, valor AS descricao_{column}\n"
-        f"    FROM dicionario\n"
-        f"    WHERE TRUE AND nome_coluna = '{column}' AND id_tabela = 'alunos'\n)"
-    )
-
-
-# The student extract written as SQL: one dictionary slice per coded column as a common table
-# expression, and the directory's distinct (key, name) pairs as a subquery.
-STUDENT_EXTRACT_SQL = (
-    "WITH\n" + ",\n".join(_slice_cte(c) for c in STUDENT_CODED) + "\n"
-    "SELECT dados.ano, dados.id_municipio, diretorio.nome AS id_municipio_nome, dados.id_escola,\n"
-    "       dados.id_aluno, dados.caderno, descricao_serie AS serie, descricao_rede AS rede,\n"
-    "       descricao_presenca AS presenca, descricao_preenchimento_caderno AS preenchimento_caderno,\n"
-    "       descricao_alfabetizado AS alfabetizado, dados.proficiencia, dados.peso_aluno\n"
-    "FROM alunos AS dados\n"
-    "LEFT JOIN (SELECT DISTINCT id_municipio, nome FROM diretorio_municipio) AS diretorio\n"
-    "    ON dados.id_municipio = diretorio.id_municipio\n"
-    + "".join(f"LEFT JOIN dicionario_{c} ON dados.{c} = chave_{c}\n" for c in STUDENT_CODED)
+# Municipalities whose attending students read better than the mean municipality of the year.
+ABOVE_MEAN_MUNICIPALITIES_SQL = """
+WITH rates AS (
+    SELECT id_municipio, ano, COUNT(*) AS students,
+           AVG(CAST(CASE WHEN alfabetizado = '1' THEN 100 ELSE 0 END AS DOUBLE)) AS rate
+    FROM alunos
+    WHERE presenca = '1'
+    GROUP BY id_municipio, ano
 )
+SELECT r.ano, r.id_municipio, r.students, r.rate
+FROM rates AS r
+JOIN (SELECT ano, AVG(rate) AS mean_rate FROM rates GROUP BY ano) AS years ON years.ano = r.ano
+WHERE r.rate > years.mean_rate + 0.001
+"""
 
 
-def sql_extract(spark: SparkSession, source_dir: str, text: str = STUDENT_EXTRACT_SQL) -> DataFrame:
-    """Run SQL text over the source tables; by default the student extract written as SQL."""
+def sql_extract(spark: SparkSession, source_dir: str, text: str = ABOVE_MEAN_MUNICIPALITIES_SQL) -> DataFrame:
+    """Run SQL text over the source tables; by default, list the municipalities whose literacy rate
+    among attending students is above the year's mean."""
     return run_sql(spark, source_dir, text)

@@ -8,15 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "estrato") -> SparkSession:
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "estrato"
+) -> SparkSession:
     """A session configured for these jobs: adaptive execution (partition coalescing and skew
     splitting), UTC time zone, Arrow transfer, the RocksDB state store for streaming state
-    that can outgrow memory, and no web UI. ``master`` None keeps the master that
-    spark-submit or the environment sets."""
+    that can outgrow memory, and no web UI. The master and the number of shuffle partitions stay as
+    spark-submit or the environment sets them unless they are given."""
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -15,14 +15,13 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The raw feed (seq, arrival_ts, body) read as a stream of Parquet files in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed (seq, arrival_ts, body) read as a stream of Parquet files. ``path`` is a table
+    folder or one file."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def landed_stream(spark: SparkSession, bronze_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ CASES = [
     ("extract_municipal_targets", extracts.extract_municipal_targets, extracts.EXTRACT_MUNICIPAL_TARGETS_SQL, False),
     ("extract_state_targets", extracts.extract_state_targets, extracts.EXTRACT_STATE_TARGETS_SQL, False),
     ("extract_national_targets", extracts.extract_national_targets, extracts.EXTRACT_NATIONAL_TARGETS_SQL, False),
-    ("sql_extract", sql.sql_extract, extracts.EXTRACT_STUDENTS_SQL, False),
+    ("sql_extract", sql.sql_extract, sql.ABOVE_MEAN_MUNICIPALITIES_SQL, False),
     ("preview_rows", extracts.preview_rows, extracts.PREVIEW_ROWS_SQL, True),
     ("clean_students", silver.clean_students, silver.CLEAN_STUDENTS_SQL, False),
     ("rate_by_municipality_year", gold.rate_by_municipality_year, gold.RATE_BY_MUNICIPALITY_YEAR_SQL, False),

@@ -4,6 +4,7 @@ quantiles within one percentile rank; the risk model against held-out outcomes."
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -44,16 +45,27 @@ def test_quantiles_within_rank_bounds(spark, sf001):
             assert values[lo - 1] <= v <= values[hi - 1]
 
 
-def test_risk_model_beats_the_majority_class_on_held_out_municipalities(spark, sf001):
-    features = risk.municipal_features(spark, sf001)
-    examples = risk.training_examples(features)
-    for c in risk.FEATURES:
-        examples = examples.withColumn(c, F.col(c).cast("double"))
-    held_out = F.abs(F.hash("id_municipio")) % 4 == 0
-    train, test = examples.filter(~held_out), examples.filter(held_out)
-    model = risk.risk_pipeline().fit(train)
-    scored = model.transform(test).select("label", "prediction").collect()
-    assert scored, "no held-out examples"
-    accuracy = sum(r.label == r.prediction for r in scored) / len(scored)
-    majority = max(sum(r.label for r in scored), sum(1 - r.label for r in scored)) / len(scored)
-    assert accuracy >= majority - 0.05
+def test_risk_scores_rank_held_out_municipalities(spark):
+    """Made-up municipalities whose distance to the target decides the outcome, with noise: scores of
+    held-out ones must order missed before met targets, which a constant score cannot."""
+    rng = random.Random(5)
+    rows = []
+    for k in range(400):
+        rate, target = rng.uniform(30, 90), 60.0
+        others = [rng.uniform(0, 20) for _ in range(len(risk.FEATURES) - 3)]
+        missed = float(rate + rng.gauss(0, 4) < target)
+        rows.append((k, rate, *others, target, target - rate, missed))
+    examples = spark.createDataFrame(rows, ["k", *risk.FEATURES, "label"])
+    scored = risk.fit_and_score(examples.where("k % 4 != 0"), examples.where("k % 4 = 0")).collect()
+    missed = [r.prob_nao_atingir for r in scored if r.label]
+    met = [r.prob_nao_atingir for r in scored if not r.label]
+    ordered = sum(a > b for a in missed for b in met) / (len(missed) * len(met))
+    assert ordered > 0.9
+
+
+def test_risk_model_scores_directory_municipalities_with_a_target(spark, sf001):
+    rows = risk.municipality_risk_model(spark, sf001).collect()
+    known = {r.id_municipio.strip().zfill(7) for r in read_source(spark, sf001, "diretorio_municipio").collect()}
+    assert rows and {r.id_municipio for r in rows} <= known
+    assert all((r.meta_seguinte is None) == (r.prob_nao_atingir is None) for r in rows)
+    assert len({r.prob_nao_atingir for r in rows if r.prob_nao_atingir is not None}) > 1

@@ -52,3 +52,12 @@ def test_validation_agrees_with_python(spark):
             assert tuple(got[i][3:]) == values, body
         else:
             assert all(v is None for v in tuple(got[i][3:])), body
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    """Made-up bodies: whatever follows the object makes a delivery invalid."""
+    bodies = ['{"event_id":"a"}', ' {"event_id":"a"}\n', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} junk }',
+              '{"event_id":"a"} // {}', '{"event_id":"a"},"mark":{}']
+    feed = spark.createDataFrame([(k, None, b) for k, b in enumerate(bodies)], FEED_SCHEMA)
+    rows = {r.seq: r.valid for r in validate_events(feed).collect()}
+    assert [rows[k] for k in range(len(bodies))] == [True, True, False, False, False, False]

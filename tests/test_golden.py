@@ -104,13 +104,12 @@ def test_column_name_collision_fails_at_once(spark):
         normalize_column_names(df)
 
 
-def test_broadcast_check_respects_the_byte_budget(spark):
-    from estrato.operators.enrich import estimated_row_bytes, fit_broadcast
+def test_broadcast_check_measures_bytes(spark):
+    from estrato.operators.enrich import fit_broadcast
 
-    df = spark.range(1000).selectExpr("id", "cast(id as string) AS s")
-    width = estimated_row_bytes(df.schema)
-    assert fit_broadcast([df], max_bytes=width * 1000) == [True]
-    assert fit_broadcast([df], max_bytes=width * 999) == [False]
+    short = spark.range(1000).selectExpr("id", "'x' AS nome")
+    long = spark.range(1000).selectExpr("id", "repeat('x', 10000) AS nome")
+    assert fit_broadcast([short, long], max_bytes=1_000_000) == [True, False]
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):

@@ -8,6 +8,7 @@ import datetime as dt
 import json
 import os
 
+from estrato.plans.events import land_feed
 from estrato.sources.events import FEED_SCHEMA, valid_events
 from estrato.streaming import cleaning, landing, upsert
 from estrato.streaming.feed import feed_stream, read_landed
@@ -116,3 +117,30 @@ def test_watermarked_cleaning_drops_repeats_and_very_late_events(spark, scratch)
     # e1's resend is dropped as a repeat, e2's correction is a new record, and e5 (days older
     # than the watermark after the first round) is dropped as late.
     assert ids == ["e1", "e2", "e2"]
+
+
+def test_landing_reads_files_and_folders_and_a_grown_file(spark, scratch):
+    rows = _feed_rows()
+    landed = {}
+    for kind in ("file", "folder"):
+        source, lake = os.path.join(scratch, kind), os.path.join(scratch, f"lake-{kind}")
+        for end in (4, len(rows)):
+            frame = spark.createDataFrame(rows[:end], FEED_SCHEMA)
+            os.makedirs(source, exist_ok=True)
+            if kind == "folder":
+                frame.coalesce(2).write.mode("overwrite").parquet(os.path.join(source, "eventos.parquet"))
+            else:
+                frame.toPandas().astype({"arrival_ts": "datetime64[us]"}).to_parquet(os.path.join(source, "eventos.parquet"))
+            bronze = land_feed(spark, source, lake)
+        landed[kind] = sorted((r.seq, r.arrival_ts) for r in read_landed(spark, bronze).collect())
+    assert landed["file"] == landed["folder"]
+    assert [seq for seq, _ in landed["file"]] == [0, 1, 4, 5, 6, 7]
+
+
+def test_landing_keeps_microseconds(spark, scratch):
+    arrival = dt.datetime(2025, 3, 1, 10, 0, 0, 123456)
+    feed = os.path.join(scratch, "feed")
+    _write_round(spark, [(0, arrival, _body("e1", "SP", "2025-03-01T10:00:00Z", 50.0))], feed)
+    paths = [os.path.join(scratch, d) for d in ("bronze", "quarantine", "checkpoint")]
+    landing.land_available(feed_stream(spark, feed), *paths)
+    assert read_landed(spark, paths[0]).first().arrival_ts == arrival
