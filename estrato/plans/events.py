@@ -15,7 +15,7 @@ from estrato.plans import oracle_sql
 from estrato.session import work_dir
 from estrato.sources import events as feed_events
 from estrato.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, utc_date
-from estrato.sources.tables import read_source, table_path
+from estrato.sources.tables import read_source
 from estrato.streaming import cleaning, landing
 from estrato.streaming.feed import feed_stream, landed_stream, path_exists, read_landed
 
@@ -105,7 +105,7 @@ def stream_clean_events_watermarked(spark: SparkSession, source_dir: str, delay:
     """Silver events de-duplicated within an event-time watermark, so state stays bounded;
     events later than the watermark are dropped."""
     root = work_dir(spark, "events-wm")
-    stream = feed_stream(spark, table_path(source_dir, "eventos"))
+    stream = feed_stream(spark, receive_deliveries(spark, source_dir, root))
     valid = landing.landing_records(stream)
     silver_dir = f"{root}/silver/streaming_eventos_silver"
     q = cleaning.start_silver_events(
@@ -167,7 +167,7 @@ def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import counts
 
     root = work_dir(spark, "hourly")
-    valid = landing.landing_records(feed_stream(spark, table_path(source_dir, "eventos")))
+    valid = landing.landing_records(feed_stream(spark, receive_deliveries(spark, source_dir, root)))
     q = counts.start_hourly_counts(valid, f"{root}/per_event", f"{root}/_checkpoints/hourly")
     q.awaitTermination()
     if q.exception() is not None:
@@ -181,7 +181,7 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import upsert
 
     root = work_dir(spark, "upsert")
-    valid = landing.landing_records(feed_stream(spark, table_path(source_dir, "eventos")))
+    valid = landing.landing_records(feed_stream(spark, receive_deliveries(spark, source_dir, root)))
     q = upsert.start_upsert(valid, f"{root}/state_table", f"{root}/_checkpoints/upsert")
     q.awaitTermination()
     if q.exception() is not None:

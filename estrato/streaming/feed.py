@@ -15,13 +15,12 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed (seq, arrival_ts, body) read as a stream of Parquet files. ``path`` is a table
-    folder or one file."""
+def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed (seq, arrival_ts, body) read as a stream of the Parquet files in ``folder``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def landed_stream(spark: SparkSession, bronze_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
