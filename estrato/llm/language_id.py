@@ -25,13 +25,15 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: Each byte is part of three runs, and neighbours depend on each other: runs count for less.
 RUN_WEIGHT = 0.2
+#: Digits say nothing about the language, so they count as blanks.
+WITHOUT_DIGITS = bytes.maketrans(b"0123456789", b" " * 10)
 #: Documents' worth of belief in the wider level when a host's or a declaration's languages are counted.
 PRIOR_DOCUMENTS = 5.0
 
 
 def _runs(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For groups of texts: first text, hashed three-byte runs of all texts, first run of each text."""
-    raw = [b"  " + (t or "").encode("utf-8", "replace").lower() for t in texts]
+    raw = [b"  " + (t or "").encode("utf-8", "replace").lower().translate(WITHOUT_DIGITS) for t in texts]
     for lo, hi in byte_groups(raw, 1 << 22):
         data = np.frombuffer(b"".join(raw[lo:hi]) + b"  ", np.uint8).astype(np.uint32)
         cells = (data[:-2] * np.uint32(961) + data[1:-1] * np.uint32(31) * np.uint32(7) + data[2:]) * np.uint32(40503)
@@ -98,7 +100,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and any of ``declared`` (language in markup or metadata),
     ``suffix`` (end of the host name) and ``host``; missing columns and nulls say nothing. A text
-    without letters or digits, a null text, and one that fits no known language are ``und`` and not
+    without letters, a null text, and one that fits no known language are ``und`` and not
     accepted, as are all documents if none declares a language. Repeated rows each give a row."""
     spark = documents.sparkSession
     stored = Stored(spark, "languages")
@@ -115,7 +117,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
         runs = np.full(CELLS, 0.01)
         runs[own["cell"].to_numpy()] += own["runs"].to_numpy()
         table[k] = np.log(runs / runs.sum())
-    words = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False)).alias("words")
+    words = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("words")
     fitted = stored.keep(_likelihoods(given.select("*", words), table.astype(np.float32)), "fitted")
     fitted = fitted.withColumn("by_text", _best(F.col("fit"), names))
 
