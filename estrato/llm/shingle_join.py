@@ -3,8 +3,9 @@
 Two documents link when their shingle sets are at least ``percent`` percent alike. Candidates come
 from adaptive multi-match prefixes. Every set is put in one common order, rare shingles first. Two
 sets that are alike must share at least m shingles within their first
-``size - ceil(size * percent / 100) + m`` ones, for any m. A document whose prefix holds frequent
-shingles can expect many candidates, so it takes a longer prefix and asks for more matches.
+``size - ceil(size * percent / 100) + m`` ones, for any m. A document takes a longer prefix and asks
+for more matches as long as the comparisons this is expected to spare cost more than the lists of
+the shingles it adds.
 
 Large groups of near copies are never expanded into all their pairs:
 
@@ -34,6 +35,8 @@ from estrato.llm.words import mix, shingle_sets
 FREQUENT_SHINGLES = 1 << 16
 #: Repeats within one batch of documents from which a shingle is counted as possibly frequent.
 REPEATS_IN_BATCH = 4
+#: Rows of shared shingles that cost as much as comparing two texts.
+COMPARISON_ROWS = 4
 #: Nodes of each shared-shingle list that all others of the list are compared with first.
 HUBS = 4
 #: Parts into which the list of a frequent shingle is split while lists are formed.
@@ -71,9 +74,22 @@ def _profile(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
+def _matches(lists: np.ndarray, base: int) -> int:
+    """How many shared prefix shingles a document asks for, from the lengths of its shingles' lists,
+    shortest first, of which it must take ``base`` for one match.
+
+    Its candidates are about as many as its longest list, and each further match halves them. A
+    shingle in a list longer than the comparisons it spares is not worth taking."""
+    matches, candidates = 1, COMPARISON_ROWS * lists[base - 1] / 2
+    while base + matches <= len(lists) and lists[base + matches - 1] < candidates:
+        matches, candidates = matches + 1, candidates / 2
+    return matches
+
+
 def _prefixes(documents: DataFrame, words: int, percent: int, frequent: list) -> DataFrame:
     """The prefix shingles of each distinct set of a batch: ``shingle, node, size, place, matches,
-    common``. ``matches`` is how many shared prefix shingles the document asks for."""
+    salt``. ``matches`` is how many shared prefix shingles the document asks for; ``salt`` deals the
+    list of a frequent shingle over parts from 1 on and is 0 for the others."""
     known = np.array([r.shingle for r in frequent], np.int64).view(np.uint64)
     counts = np.array([r.repeats for r in frequent], np.float64)
     by_value = np.argsort(known)
@@ -94,10 +110,9 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequent: list) ->
                     often = np.where(known[at] == s, counts[at], 0)
                 order = np.argsort(often, kind="stable")
                 base = len(s) - -(-len(s) * percent // 100) + 1
-                candidates = often[order[:base]].sum()
-                matches = min(2 + int(np.log2(1 + candidates)), len(s) - base + 1)
+                matches = _matches(np.maximum(often[order], 1), base)
                 take = order[: base + matches - 1]
-                parts.append((s[take], often[take] > 0, node, len(s), matches))
+                parts.append((s[take], np.where(often[take] > 0, 1 + node % SALTS, 0), node, len(s), matches))
             if not parts:
                 continue
             n = [len(p[0]) for p in parts]
@@ -109,25 +124,39 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequent: list) ->
                     pa.array(repeat(3).astype(np.int32)),
                     pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in n])),
                     pa.array(repeat(4).astype(np.int32)),
-                    pa.array(np.concatenate([p[1] for p in parts])),
+                    pa.array(np.concatenate([p[1] for p in parts]).astype(np.int32)),
                 ],
-                ["shingle", "node", "size", "place", "matches", "common"],
+                ["shingle", "node", "size", "place", "matches", "salt"],
             )
 
     return documents.select("text").mapInArrow(
-        run, "shingle long, node long, size int, place int, matches int, common boolean"
+        run, "shingle long, node long, size int, place int, matches int, salt int"
     )
 
 
+def _texts_by_node(documents: DataFrame, words: int) -> DataFrame:
+    """``node, text``: one text for each distinct set of a batch, so copies are not moved about."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column(0).to_pylist(), words)
+            first: dict[int, int] = {}
+            for k, s in enumerate(sets):
+                if len(s):
+                    first.setdefault(_set_id(s), k)
+            texts = batch.column(0).take(pa.array(first.values(), pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(first.keys(), pa.int64()), texts], ["node", "text"])
+
+    return documents.select("text").mapInArrow(run, "node long, text string")
+
+
 def _shared(prefixes: DataFrame) -> DataFrame:
     """Keep prefix shingles that at least two nodes have. Lists of frequent shingles are known to
     be shared, so they are dealt over many tasks; the lists of the others are short."""
-    salt = F.when(F.col("common"), F.pmod(F.xxhash64("node"), F.lit(SALTS))).otherwise(F.lit(0))
     of_list = Window.partitionBy("shingle", "salt")
     return (
-        prefixes.withColumn("salt", salt)
-        .withColumn("shared", F.min("node").over(of_list) != F.max("node").over(of_list))
-        .where("common or shared")
+        prefixes.withColumn("shared", F.min("node").over(of_list) != F.max("node").over(of_list))
+        .where("salt > 0 or shared")
         .select("shingle", "node", "size", "place", "matches")
         .distinct()
     )
@@ -218,10 +247,9 @@ def link_similar_documents(
 
     identified = documents.where("doc_id is not null")
     shared = stored.keep(_shared(_prefixes(identified, words, percent, frequent)), "shared")
-    wanted = shared.select("node").distinct().join(first, "node")
+    wanted = shared.select("node").distinct()
     texts = stored.keep(
-        identified.join(wanted, F.col("doc_id") == F.col("first_id")).select("node", "text").dropDuplicates(["node"]),
-        "texts",
+        _texts_by_node(identified, words).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts"
     )
 
     by_turn = Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node")
