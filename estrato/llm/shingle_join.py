@@ -78,11 +78,12 @@ def _matches(lists: np.ndarray, base: int) -> int:
     """How many shared prefix shingles a document asks for, from the lengths of its shingles' lists,
     shortest first, of which it must take ``base`` for one match.
 
-    Its candidates are about as many as its longest list, and each further match halves them. A
-    shingle in a list longer than the comparisons it spares is not worth taking."""
-    matches, candidates = 1, COMPARISON_ROWS * lists[base - 1] / 2
-    while base + matches <= len(lists) and lists[base + matches - 1] < candidates:
-        matches, candidates = matches + 1, candidates / 2
+    Sizes and places already hold apart most documents that meet in a long list, so a document has
+    few candidates, and each further match halves them. A shingle is taken while its list is shorter
+    than the comparisons it spares are worth."""
+    matches, spared = 1, COMPARISON_ROWS / 2
+    while base + matches <= len(lists) and lists[base + matches - 1] < spared:
+        matches, spared = matches + 1, spared / 2
     return matches
 
 
