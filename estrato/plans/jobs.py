@@ -24,6 +24,7 @@ from estrato.operators.enrich import count_unmatched
 from estrato.operators.profile import null_profile
 from estrato.plans import audits, events, extracts, gold
 from estrato.plans.schema import BRONZE_ENTITIES, BRONZE_SOURCE, EVENTS_ENTITY
+from estrato.plans.silver import clean_students
 from estrato.session import work_dir
 from estrato.sources import lake
 from estrato.sources.events import EVENT_COLUMNS
@@ -243,6 +244,13 @@ def silver_build(spark: SparkSession, source_dir: str, run_date: str | None = No
     return run_silver_build(spark, root)
 
 
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the Silver students, then their quality report beside them; failed checks are reported."""
+    root = work_dir(spark, "lake")
+    lake.write_table(clean_students(spark, source_dir), f"{root}/silver/{SILVER_STUDENTS}")
+    return run_quality_report(spark, root)
+
+
 def gold_build(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
     """Bronze ingest and Silver build, then the three Gold tables and their row counts."""
     root = work_dir(spark, "lake")

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from estrato.plans import gold, jobs
+from estrato.plans import audits, gold, jobs
 from estrato.sources import lake
 
 
@@ -41,3 +41,9 @@ def test_bronze_counts_match_the_extracts(spark, sf0001, scratch):
 def test_silver_without_a_snapshot_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         jobs.run_silver_build(spark, os.path.join(scratch, "empty-lake"))
+
+
+def test_quality_report_is_stored_beside_silver(spark, odd):
+    report = jobs.quality_report(spark, odd)
+    assert all("/silver/quality_report/" in f for f in report.inputFiles())
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, audits.quality_report(spark, odd).collect()))
