@@ -55,8 +55,8 @@ def _axes(vectors: DataFrame, width: int) -> np.ndarray:
 class _BlockSearch:
     """The best ``k`` vectors so far for each query of one block."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, axes: np.ndarray, k: int):
-        self.ids, self.queries, self.axes, self.k = ids, queries, axes, k
+    def __init__(self, ids: np.ndarray, marks: np.ndarray, queries: np.ndarray, axes: np.ndarray, k: int):
+        self.ids, self.marks, self.queries, self.axes, self.k = ids, marks, queries, axes, k
         self.lead, self.rest, self.length = _rotated(queries, axes)
         self.least = np.full(len(ids), -np.inf)
         self.best = np.zeros((3, 0), np.int64)
@@ -102,7 +102,8 @@ class _BlockSearch:
     def result(self) -> pa.RecordBatch:
         q, score, ids = self.best
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.ids[q]), pa.array(ids), pa.array(score)], ["query_id", "vec_id", "score"]
+            [pa.array(self.ids[q]), pa.array(self.marks[q]), pa.array(ids), pa.array(score)],
+            ["query_id", "mark", "vec_id", "score"],
         )
 
 
@@ -119,13 +120,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers as doubles without nulls; scores must fit
     64 bits. Missing trailing components count as 0. Ties go to the smaller ``vec_id``. Rows with the
     query's own id are never its partners, rows without an id take no part, and a query with fewer
-    than ``k`` partners returns all of them."""
+    than ``k`` partners returns all of them. Rows equal in id and vector count as one row, as queries
+    and as partners; rows of one id with different vectors are queries of their own, each with ranks
+    from 1."""
     spark = vectors.sparkSession
     stored = Stored(spark, "top-products")
-    vectors = stored.keep(
-        vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "vector", is_query.alias("is_query")),
-        "vectors",
-    )
+    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "vector", is_query.alias("is_query"))
+    vectors = stored.keep(vectors.groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query")), "vectors")
     width, asked = vectors.agg(F.max(F.size("vector")), F.count_if("is_query")).first()
     if not width or not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -137,10 +138,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     slices = -(-tasks // blocks)
 
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    row = vectors.withColumn("square", square)
+    row = vectors.withColumns({"square": square, "mark": F.xxhash64("vector")})
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-    columns = ["block", "slice", "candidate", "vec_id", "vector", "square"]
+    columns = ["block", "slice", "candidate", "vec_id", "vector", "square", "mark"]
     queries = row.where("is_query").withColumns({"block": deal(blocks, 1), "candidate": F.lit(0)})
     partners = row.withColumns({"slice": deal(slices, 2), "candidate": F.lit(1)})
     both = queries.withColumn("slice", every(slices)).select(columns).unionByName(
@@ -162,7 +163,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
                         yield search.result()
                     search, at, waiting = None, tuple(key[:2, lo]), []
                 if not key[2, lo]:
-                    waiting.append((ids[lo:hi], rows[lo:hi]))
+                    waiting.append((ids[lo:hi], batch.column(6).to_numpy()[lo:hi], rows[lo:hi]))
                 elif waiting:
                     search = search or _BlockSearch(*map(np.concatenate, zip(*waiting)), axes.value, k)
                     search.add(ids[lo:hi], rows[lo:hi])
@@ -172,9 +173,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     best = (
         both.repartition(max(tasks, blocks), "block", "slice")
         .sortWithinPartitions("block", "slice", "candidate", F.desc("square"))
-        .mapInArrow(run, "query_id long, vec_id long, score long")
+        .mapInArrow(run, "query_id long, mark long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

@@ -25,6 +25,15 @@ def test_best_products_equal_brute_force(spark):
     assert top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0])] * 5 + [(k, [float(k), 1.0]) for k in range(1, 7)] * 2 + [(9, [1.0, 0.0]), (9, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = sorted(tuple(r) for r in top_inner_products(df, F.col("vec_id").isin(0, 9), 3).collect())
+    by_first = [(1, 6, 6), (2, 5, 5), (3, 4, 4)]
+    by_second = [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+    assert got == [(0, *r) for r in by_first] + sorted((9, *r) for r in by_first + by_second)
+
+
 def test_addresses_follow_the_longest_rule_or_their_spelling(spark):
     rules = (("block", "bad.com/"), ("allow", "bad.com/ok/"), ("allow", "good.org/"))
     urls = [f"http://pills{k}.bad.com/cheap-pills/{k}" for k in range(30)] + [f"http://news{k}.good.org/science/{k}" for k in range(30)]
