@@ -143,7 +143,8 @@ def decode_documents(encoded: DataFrame, rank_file: str, ids_column: str = "ids"
 
     def run(ids: pa.Array) -> pa.Array:
         bpe = _vocabulary(shared)
-        return pa.array([None if row.as_py() is None else bpe.decode(row.as_py()) for row in ids], pa.binary())
+        rows = (row.values for row in ids)
+        return pa.array([None if row is None else bpe.decode(row.to_numpy(zero_copy_only=False).tolist()) for row in rows], pa.binary())
 
     return encoded.withColumn("decoded", F.arrow_udf(run, "binary")(F.col(ids_column)))
 
