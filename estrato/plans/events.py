@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrato.functions.text import normalize_code
-from estrato.functions.time import iso_instant
+from estrato.functions.time import ISO_INSTANT, iso_instant
 from estrato.plans import oracle_sql
+from estrato.plans.schema import EVENTS_ENTITY
 from estrato.session import work_dir
 from estrato.sources import events as feed_events
 from estrato.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, FEED_SCHEMA, utc_date
+from estrato.sources.files import path_exists
 from estrato.sources.tables import read_source
 from estrato.streaming import cleaning, landing
-from estrato.streaming.feed import feed_stream, landed_stream, path_exists, read_landed
+from estrato.streaming.feed import landed_stream, read_landed, receipts_stream
+from estrato.streaming.landing import finish
+from estrato.streaming.receipts import mark_read, receive
+
+#: Files of the feed handled in one micro-batch.
+FILES_PER_TRIGGER = 64
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,34 +45,27 @@ def event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_events.quarantined_events(_feed(spark, source_dir))
 
 
-def receive_deliveries(spark: SparkSession, source_dir: str, root: str) -> str:
-    """Copy the deliveries that came since the last call into the inbox of ``root`` and return it.
-
-    A stream reads each file once, so rows added to a file it knows would be lost. The inbox only ever
-    gets new files, with the deliveries after the greatest ``seq`` received so far."""
-    inbox = f"{root}/inbox/eventos"
-    feed = _feed(spark, source_dir)
-    if path_exists(spark, f"{inbox}/_SUCCESS"):
-        last = spark.read.schema(FEED_SCHEMA).parquet(inbox).agg(F.max("seq")).first()[0]
-        if last is not None:
-            feed = feed.filter(F.col("seq") > last)
-    feed.write.mode("append").parquet(inbox)
-    return inbox
-
-
-def land_feed(spark: SparkSession, source_dir: str, root: str) -> str:
+def land_feed(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> str:
     """Land every delivery of the feed in ``source_dir`` under ``root``; returns the Bronze
     event folder. Re-running with the same root lands what the feed has gained since, whether in
-    new files or in a longer file of the same name."""
-    bronze = f"{root}/bronze/streaming_eventos"
-    inbox = receive_deliveries(spark, source_dir, root)
-    landing.land_available(
-        feed_stream(spark, inbox), bronze, f"{root}/quarantine/streaming_eventos",
-        f"{root}/_checkpoints/landing",
-    )
+    new files or in a longer file of the same name, and what an interrupted run left undone."""
+    bronze = f"{root}/bronze/{EVENTS_ENTITY}"
+    waiting = receive(spark, _feed(spark, source_dir), f"{root}/inbox/eventos")
+    if waiting:
+        landing.land_available(
+            receipts_stream(spark, waiting, max_files_per_trigger), bronze, f"{root}/quarantine/{EVENTS_ENTITY}",
+            f"{root}/_checkpoints/landing",
+        )
+        mark_read(spark, waiting)
     return bronze
 
 
+def valid_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """The valid deliveries of the feed read as a stream from a new inbox under ``root``."""
+    received = receive(spark, _feed(spark, source_dir), f"{root}/inbox/eventos")
+    return landing.landing_records(receipts_stream(spark, received, FILES_PER_TRIGGER))
+
+
 def stream_land_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries landed by the streaming job into Bronze, read back with their arrival day."""
     bronze = land_feed(spark, source_dir, work_dir(spark, "landing"))
@@ -79,9 +79,7 @@ def clean_landed(spark: SparkSession, bronze_dir: str, silver_dir: str, checkpoi
         return
     stream = landed_stream(spark, bronze_dir, max_files_per_trigger)
     q = cleaning.start_silver_events(cleaning.clean_events(stream), silver_dir, checkpoint)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(q)
 
 
 def read_silver_events(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -101,17 +99,22 @@ def stream_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_silver_events(spark, silver_dir)
 
 
-def stream_clean_events_watermarked(spark: SparkSession, source_dir: str, delay: str = "1 day") -> DataFrame:
+def stream_clean_events_watermarked(
+    spark: SparkSession, source_dir: str, delay: str = "1 day", days: int = 7
+) -> DataFrame:
     """Silver events de-duplicated within an event-time watermark, so state stays bounded;
-    events later than the watermark are dropped."""
+    events later than the watermark are dropped.
+
+    The query runs once for each ``days`` days of arrivals, in order, as a scheduled job would. The
+    watermark moves on between micro-batches, so an event is late if it is more than ``delay`` older
+    than the newest event of the runs before."""
     root = work_dir(spark, "events-wm")
-    stream = feed_stream(spark, receive_deliveries(spark, source_dir, root))
-    valid = landing.landing_records(stream)
     silver_dir = f"{root}/silver/streaming_eventos_silver"
-    q = cleaning.start_silver_events(
-        cleaning.clean_events_within_watermark(valid, delay), silver_dir, f"{root}/_checkpoints/silver"
-    )
-    q.awaitTermination()
+    for receipt in receive(spark, _feed(spark, source_dir), f"{root}/inbox/eventos", days):
+        valid = landing.landing_records(receipts_stream(spark, [receipt], FILES_PER_TRIGGER))
+        finish(cleaning.start_silver_events(
+            cleaning.clean_events_within_watermark(valid, delay), silver_dir, f"{root}/_checkpoints/silver"
+        ))
     return read_silver_events(spark, silver_dir)
 
 
@@ -167,11 +170,9 @@ def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import counts
 
     root = work_dir(spark, "hourly")
-    valid = landing.landing_records(feed_stream(spark, receive_deliveries(spark, source_dir, root)))
+    valid = valid_stream(spark, source_dir, root)
     q = counts.start_hourly_counts(valid, f"{root}/per_event", f"{root}/_checkpoints/hourly")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(q)
     return counts.read_hourly_counts(spark, f"{root}/per_event")
 
 
@@ -181,11 +182,9 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     from estrato.streaming import upsert
 
     root = work_dir(spark, "upsert")
-    valid = landing.landing_records(feed_stream(spark, receive_deliveries(spark, source_dir, root)))
+    valid = valid_stream(spark, source_dir, root)
     q = upsert.start_upsert(valid, f"{root}/state_table", f"{root}/_checkpoints/upsert")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(q)
     return upsert.read_state(spark, f"{root}/state_table")
 
 
@@ -225,7 +224,8 @@ wellformed AS (
   FROM validated
 ), valid_events AS (
   SELECT *, {oracle_sql.code_sql('uf_sigla')} AS uf_norm,
-         TRY_CAST(event_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_time
+         CASE WHEN regexp_matches(event_timestamp, '{ISO_INSTANT}')
+              THEN TRY_CAST(event_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time
   FROM parsed WHERE valid
 )
 """

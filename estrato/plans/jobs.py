@@ -29,7 +29,8 @@ from estrato.session import work_dir
 from estrato.sources import lake
 from estrato.sources.events import EVENT_COLUMNS
 from estrato.streaming.cleaning import clean_events
-from estrato.streaming.feed import path_exists, read_landed
+from estrato.sources.files import path_exists
+from estrato.streaming.feed import read_landed
 
 SILVER_STUDENTS = "alfabetizacao_integrado"
 SILVER_EVENTS = "streaming_eventos_silver"

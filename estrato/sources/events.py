@@ -62,13 +62,13 @@ def parse_events(feed: DataFrame, body_col: str = "body") -> DataFrame:
     body = F.col(body_col)
     trimmed = F.btrim(body, F.lit(JSON_WHITESPACE))
     framed = trimmed.startswith("{") & trimmed.endswith("}")
-    # The parser stops at the end of the first value. A mark after the body, which no body can
-    # foresee, is found only if nothing else follows that value.
-    mark = F.xxhash64(body)
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"mark":"'), mark.cast("string"), F.lit('"}'))
-    with_w = feed.withColumn("__w", F.try_parse_json(wrapped))
-    whole = F.try_variant_get("__w", "$.mark", "string") == mark.cast("string")
-    with_v = with_w.withColumn("__v", F.when(whole, F.variant_get("__w", "$.body", "variant")))
+    # The body is parsed as the first of two elements. The second is a mark that no body can foresee,
+    # so it is in its place only if the body is exactly one value.
+    mark = F.xxhash64(body).cast("string")
+    pair = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
+    with_pair = feed.withColumn("__pair", F.try_parse_json(pair))
+    whole = F.try_variant_get("__pair", "$[1]", "string") == mark
+    with_v = with_pair.withColumn("__v", F.when(whole, F.variant_get("__pair", "$[0]", "variant")))
     v = F.col("__v")
     valid = v.isNotNull() & framed & F.schema_of_variant(v).startswith("OBJECT")
     for name, data_type in EVENT_FIELDS:

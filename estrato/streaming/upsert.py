@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estrato.functions.text import normalize_code
 from estrato.functions.time import iso_instant
+from estrato.sources.files import child, list_folder
 
 KEY = ["uf_sigla", "ano"]
 LATEST_FIELDS = ["event_ts", "arrival_ts", "seq", "event_id", "event_type", "taxa_alfabetizacao", "meta_pactuada"]
@@ -36,19 +37,10 @@ def latest_per_key(events: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """The complete versions stored in a folder, oldest first."""
+    names = [s.getPath().getName() for s in list_folder(spark, folder) if s.isDirectory()]
+    whole = [n for n in names if n.startswith("version=") and child(spark, f"{folder}/{n}", "_SUCCESS")]
+    return sorted(int(n.split("=", 1)[1]) for n in whole)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:

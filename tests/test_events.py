@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from estrato.functions.time import iso_instant
 from estrato.sources.events import FEED_SCHEMA, validate_events
 
 FIELDS = [("event_id", str), ("event_type", str), ("event_timestamp", str), ("uf_sigla", str),
@@ -61,3 +62,21 @@ def test_only_one_whole_json_object_is_valid(spark):
     feed = spark.createDataFrame([(k, None, b) for k, b in enumerate(bodies)], FEED_SCHEMA)
     rows = {r.seq: r.valid for r in validate_events(feed).collect()}
     assert [rows[k] for k in range(len(bodies))] == [True, True, False, False, False, False]
+
+
+def test_a_body_cannot_add_fields_from_outside(spark):
+    """Made-up bodies that would be valid only together with what is written around them."""
+    bodies = ['{"event_id":"a"},"x":{"event_id":"b"}', '{"event_id":"a"},"b"', '{"event_id":"a"}]', '{"event_id":"a"},{"ano":1}',
+              '[{"event_id":"a"}', '{"event_id":"a"}, ', '{"event_id":"a"}']
+    feed = spark.createDataFrame([(k, None, b) for k, b in enumerate(bodies)], FEED_SCHEMA)
+    assert [r.seq for r in validate_events(feed).collect() if r.valid] == [6]
+
+
+def test_only_whole_utc_instants_are_read(spark):
+    whole = ["2025-03-01T10:00:00Z", "2025-03-01T10:00:00+00:00", "2025-03-01T10:00:00.5Z", "2025-03-01T10:00:00.123456+00:00"]
+    other = ["2024", "10:00", "2025-03-01", "2025-03-01T10:00Z", "2025-03-01 10:00:00", "2025-03-01T10:00:00", "2025-13-01T10:00:00Z",
+             "2025-03-01T10:00:00.1234567Z", "2025-03-01T10:00:00Z\n", "", None]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(whole + other)], "k int, t string")
+    read = {r.k: r.v for r in df.select("k", iso_instant("t").alias("v")).collect()}
+    assert [k for k in sorted(read) if read[k] is not None] == list(range(len(whole)))
+    assert read[3] == dt.datetime(2025, 3, 1, 10, 0, 0, 123456)

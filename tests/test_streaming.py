@@ -8,10 +8,11 @@ import datetime as dt
 import json
 import os
 
-from estrato.plans.events import land_feed
+from estrato.plans.events import land_feed, stream_clean_events_watermarked
 from estrato.sources.events import FEED_SCHEMA, valid_events
 from estrato.streaming import cleaning, landing, upsert
 from estrato.streaming.feed import feed_stream, read_landed
+from estrato.streaming.receipts import receive
 
 
 def _body(event_id, uf, ts, taxa, ano=2024, pretty=False):
@@ -144,3 +145,46 @@ def test_landing_keeps_microseconds(spark, scratch):
     paths = [os.path.join(scratch, d) for d in ("bronze", "quarantine", "checkpoint")]
     landing.land_available(feed_stream(spark, feed), *paths)
     assert read_landed(spark, paths[0]).first().arrival_ts == arrival
+
+
+def _deliver(spark, rows, source):
+    """Store the made-up feed as the source table ``eventos``."""
+    spark.createDataFrame(rows, FEED_SCHEMA).write.mode("overwrite").parquet(os.path.join(source, "eventos.parquet"))
+
+
+def test_an_interrupted_receipt_loses_and_repeats_nothing(spark, scratch):
+    rows, source, lake = _feed_rows(), os.path.join(scratch, "source"), os.path.join(scratch, "lake")
+    inbox = os.path.join(lake, "inbox", "eventos")
+    _deliver(spark, rows[:2], source)
+    land_feed(spark, source, lake)
+    # The next receipt stops before it has committed: some of its files are there, others are not.
+    spark.createDataFrame(rows[2:6], FEED_SCHEMA).write.parquet(os.path.join(inbox, "until-5-interrupted"))
+    os.remove(os.path.join(inbox, "until-5-interrupted", "_SUCCESS"))
+    _deliver(spark, rows, source)
+    bronze = land_feed(spark, source, lake)
+    assert sorted(r.seq for r in read_landed(spark, bronze).collect()) == [0, 1, 4, 5, 6, 7]
+    # A run that stops after landing, before its receipts are marked as read, lands nothing twice.
+    for folder, _, files in os.walk(inbox):
+        if "_READ" in files:
+            os.remove(os.path.join(folder, "_READ"))
+    assert read_landed(spark, land_feed(spark, source, lake)).count() == 6
+
+
+def test_receipts_follow_arrival_days_and_hold_each_delivery_once(spark, scratch):
+    feed = spark.createDataFrame(_feed_rows(), FEED_SCHEMA)
+    received = receive(spark, feed, os.path.join(scratch, "inbox"), days=1)
+    assert [r.last for r in received] == [3, 8]
+    assert [sorted(r.seq for r in spark.read.parquet(x.path).collect()) for x in received] == [[0, 1, 2, 3], [4, 5, 6, 7, 8]]
+    assert receive(spark, feed, os.path.join(scratch, "inbox")) == received
+    empty = receive(spark, feed.limit(0), os.path.join(scratch, "empty"))
+    assert [r.last for r in empty] == [None] and spark.read.parquet(empty[0].path).count() == 0
+
+
+def test_watermarked_query_drops_only_late_events(spark, scratch):
+    rows = _feed_rows()
+    _deliver(spark, rows, scratch)
+    got = sorted(r.event_id for r in stream_clean_events_watermarked(spark, scratch, "1 hour", days=1).collect() if r.event_id)
+    # Of the second day, the resend of e1 is a repeat, the correction of e2 is on time and e5 is late.
+    assert got == ["e1", "e2", "e2"]
+    got = sorted(r.event_id for r in stream_clean_events_watermarked(spark, scratch, "30 days", days=1).collect() if r.event_id)
+    assert got == ["e1", "e2", "e2", "e5"]
