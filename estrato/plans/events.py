@@ -188,6 +188,16 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert.read_state(spark, f"{root}/state_table")
 
 
+def event_upsert_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version the current-state table held per state and year, with the arrival day whose batch set
+    it and the one whose batch ended it, stored as a table and read back."""
+    from estrato.streaming import history
+
+    return history.apply_deliveries(
+        spark, feed_events.valid_events(_feed(spark, source_dir)), f"{work_dir(spark, 'history')}/silver/event_history"
+    )
+
+
 # DuckDB SQL over the source tables, stating what the event queries return.
 def _string_ok(f: str) -> str:
     return f"coalesce(json_type(j, '$.{f}') IN ('VARCHAR', 'NULL'), true)"
@@ -285,6 +295,27 @@ SELECT uf_norm AS uf_sigla, ano, event_id, event_type, event_time AS event_ts, t
 FROM ranked WHERE rn = 1
 """
 
+# The state after each day, from all deliveries up to it, and then the days that changed it.
+EVENT_UPSERT_HISTORY_SQL = f"""WITH {VALIDATED_SQL}
+, used AS (
+  SELECT *, CAST(arrival_ts AS DATE) AS dia FROM valid_events
+  WHERE uf_norm IS NOT NULL AND ano IS NOT NULL AND event_time IS NOT NULL
+), days AS (SELECT DISTINCT uf_norm, ano, dia AS lote FROM used), held AS (
+  SELECT d.uf_norm, d.ano, d.lote, u.event_id, u.event_type, u.event_time, u.taxa_alfabetizacao, u.meta_pactuada
+  FROM days d JOIN used u ON u.uf_norm = d.uf_norm AND u.ano = d.ano AND u.dia <= d.lote
+  QUALIFY row_number() OVER (PARTITION BY d.uf_norm, d.ano, d.lote
+                             ORDER BY u.event_time DESC, u.arrival_ts DESC, u.seq DESC) = 1
+), compared AS (
+  SELECT *, (event_id, event_type, event_time, taxa_alfabetizacao, meta_pactuada) AS valores,
+         lag((event_id, event_type, event_time, taxa_alfabetizacao, meta_pactuada)) OVER k AS antes,
+         row_number() OVER k AS n
+  FROM held WINDOW k AS (PARTITION BY uf_norm, ano ORDER BY lote)
+), started AS (SELECT * FROM compared WHERE n = 1 OR valores IS DISTINCT FROM antes)
+SELECT uf_norm AS uf_sigla, ano, lote, lead(lote) OVER (PARTITION BY uf_norm, ano ORDER BY lote) AS lote_fim,
+       event_id, event_type, event_time AS event_ts, taxa_alfabetizacao, meta_pactuada
+FROM started
+"""
+
 EVENT_QUARANTINE_SQL = f"""WITH {VALIDATED_SQL}
 SELECT v.seq, v.arrival_ts, e.body FROM validated v JOIN eventos e ON v.seq = e.seq WHERE NOT v.valid
 """

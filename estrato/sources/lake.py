@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estrato.operators.columns import stamp_lineage
+from estrato.sources.files import child, list_folder, path_exists
 
 PARTITION = "ingestion_date"
 IN_PROGRESS = "_temporary"
+# Names of the files of a per-event log.
+EVENT_FILES = "evento_*.json"
 
 
 @dataclass(frozen=True)
@@ -28,26 +31,14 @@ class Snapshot:
     path: str
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def list_snapshots(spark: SparkSession, entity_dir: str) -> list[Snapshot]:
     """Complete snapshots of an entity, oldest first by folder name; none when the entity
     folder is missing."""
-    fs, root = _fs(spark, entity_dir)
-    if not fs.exists(root):
-        return []
     out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{PARTITION}="):
-            continue
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), IN_PROGRESS)):
-            continue
-        out.append(Snapshot(day=name.split("=", 1)[1], path=status.getPath().toString()))
+    for status in list_folder(spark, entity_dir):
+        name, path = status.getPath().getName(), status.getPath().toString()
+        if status.isDirectory() and name.startswith(f"{PARTITION}=") and not child(spark, path, IN_PROGRESS):
+            out.append(Snapshot(day=name.split("=", 1)[1], path=path))
     return sorted(out, key=lambda s: f"{PARTITION}={s.day}")
 
 
@@ -63,6 +54,14 @@ def snapshot_path(entity_dir: str, day: str) -> str:
     return f"{entity_dir.rstrip('/')}/{PARTITION}={day}"
 
 
+def snapshot_as_of(spark: SparkSession, entity_dir: str, day: str) -> Snapshot:
+    """The latest snapshot stored for ``day`` or an earlier one; ``FileNotFoundError`` when there is none."""
+    snaps = [s for s in list_snapshots(spark, entity_dir) if s.day <= day]
+    if not snaps:
+        raise FileNotFoundError(f"no snapshot of {day} or earlier under {entity_dir}")
+    return snaps[-1]
+
+
 def write_snapshot(df: DataFrame, entity_dir: str, day: str, source: str) -> str:
     """Store ``df`` with lineage columns as the snapshot of ``day``, replacing only that day.
 
@@ -153,14 +152,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_event_log(spark: SparkSession, root: str, schema: T.StructType, file_glob: str = "evento_*.json") -> DataFrame:
+def read_event_log(spark: SparkSession, root: str, schema: T.StructType, file_glob: str = EVENT_FILES) -> DataFrame:
     """An event log kept as one indented JSON object per file, across all date folders.
 
     Only files matching ``file_glob`` are read, one row per file; a missing root is an
     empty table. The date folders become no column.
     """
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     df = (
         spark.read.schema(schema)

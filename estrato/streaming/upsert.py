@@ -10,6 +10,8 @@ feed into micro-batches give the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +33,9 @@ def upsert_input(valid_events: DataFrame) -> DataFrame:
     return ev.filter(F.col("uf_sigla").isNotNull() & F.col("ano").isNotNull() & F.col("event_ts").isNotNull())
 
 
-def latest_per_key(events: DataFrame) -> DataFrame:
+def latest_per_key(events: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per key, the event with the greatest (event time, arrival time, seq)."""
-    return events.groupBy(*KEY).agg(F.max(F.struct(*[F.col(c) for c in LATEST_FIELDS])).alias("latest"))
+    return events.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in LATEST_FIELDS])).alias("latest"))
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:

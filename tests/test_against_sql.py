@@ -67,6 +67,7 @@ CASES = [
     ("event_duplicate_audit", events.event_duplicate_audit, events.EVENT_DUPLICATE_AUDIT_SQL, False),
     ("event_landing_counts", events.event_landing_counts, events.EVENT_LANDING_COUNTS_SQL, False),
     ("event_counts_hourly", events.event_counts_hourly, events.EVENT_COUNTS_HOURLY_SQL, False),
+    ("event_upsert_history", events.event_upsert_history, events.EVENT_UPSERT_HISTORY_SQL, False),
     ("event_state_upsert", events.event_state_upsert, events.EVENT_STATE_UPSERT_SQL, False),
 ]
 

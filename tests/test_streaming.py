@@ -10,7 +10,7 @@ import os
 
 from estrato.plans.events import land_feed, stream_clean_events_watermarked
 from estrato.sources.events import FEED_SCHEMA, valid_events
-from estrato.streaming import cleaning, landing, upsert
+from estrato.streaming import cleaning, history, landing, upsert
 from estrato.streaming.feed import feed_stream, read_landed
 from estrato.streaming.receipts import receive
 
@@ -188,3 +188,23 @@ def test_watermarked_query_drops_only_late_events(spark, scratch):
     assert got == ["e1", "e2", "e2"]
     got = sorted(r.event_id for r in stream_clean_events_watermarked(spark, scratch, "30 days", days=1).collect() if r.event_id)
     assert got == ["e1", "e2", "e2", "e5"]
+
+
+def test_history_is_the_same_by_day_replayed_and_in_parts(spark, scratch):
+    valid = valid_events(spark.createDataFrame(_feed_rows(), FEED_SCHEMA)).persist()
+    expected = sorted(map(tuple, history.apply_deliveries(spark, valid, os.path.join(scratch, "once")).collect()))
+    first, second = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    when = {"e1": dt.datetime(2025, 3, 1, 10), "e2": dt.datetime(2025, 3, 1, 10, 5, 0, 123456)}
+    kind = "nova_medicao_desempenho"
+    # SP keeps its first version: its resend changes nothing and the late event is older. RJ is corrected.
+    assert expected == [
+        ("RJ", 2024, first, second, "e2", kind, when["e2"], 60.0, 60.0),
+        ("RJ", 2024, second, None, "e2", kind, when["e2"], 61.0, 60.0),
+        ("SP", 2024, first, None, "e1", kind, when["e1"], 50.0, 60.0),
+    ]
+    parts = os.path.join(scratch, "parts")
+    for piece in ("seq > 4", "seq = 0", "seq < 5", "seq = 4", "seq > 4"):
+        history.apply_deliveries(spark, valid.filter(piece), parts)
+    assert sorted(map(tuple, history.read_history(spark, parts).collect())) == expected
+    current = history.read_history(spark, parts).filter("lote_fim is null").drop("lote", "lote_fim")
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, upsert.upsert_batch_frame(valid).drop("eventos").collect()))
