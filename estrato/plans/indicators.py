@@ -185,11 +185,11 @@ def top_schools_by_rate(spark: SparkSession, source_dir: str, top: int = 3) -> D
 
 
 # DuckDB SQL over the source tables, stating what these queries return.
-_STATE_PAIRS_SQL = (
+STATE_PAIRS_SQL = (
     f"(SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS dir_mun, sigla_uf FROM diretorio_municipio)"
 )
 _STUDENTS_WITH_STATE = f"""
-, sw AS (SELECT s.*, p.sigla_uf FROM clean_students s LEFT JOIN {_STATE_PAIRS_SQL} p ON s.id_municipio = p.dir_mun)
+, sw AS (SELECT s.*, p.sigla_uf FROM clean_students s LEFT JOIN {STATE_PAIRS_SQL} p ON s.id_municipio = p.dir_mun)
 """
 
 RATE_BY_STATE_YEAR_SQL = oracle_sql.with_students(_STUDENTS_WITH_STATE + f"""

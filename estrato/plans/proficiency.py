@@ -3,7 +3,10 @@ best reproduces the labels, quantiles per state and mean scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrato.functions.numeric import label_flag, percent_ratio
@@ -11,6 +14,7 @@ from estrato.operators.enrich import join_null_safe
 from estrato.operators.scan import prefix_sum_before
 from estrato.plans import indicators, oracle_sql, silver
 from estrato.plans.schema import NO, YES
+from estrato.session import work_dir
 from estrato.sources.tables import read_source
 
 # Score at or above which a student is literate.
@@ -92,6 +96,56 @@ def proficiency_quantiles_by_state(spark: SparkSession, source_dir: str, accurac
     )
 
 
+def nested_spread(groups: DataFrame, levels: Sequence[str], period: str = "ano") -> DataFrame:
+    """Per period and level, the number of groups and the sum over all rows of (mean of the row's group -
+    mean of the group around it) squared, plus the rows' own spread as the last level ``aluno``.
+
+    ``groups`` has one row per innermost group with ``n`` rows, their ``mean`` and ``spread``, the sum of
+    their squared distances from it. ``levels`` names the nesting columns from the outermost. Means are
+    merged level by level and distances taken from them, never from differences of large sums, so
+    the result does not depend on how high the scores are."""
+    def counted(level: str, df: DataFrame, count: Column, spread: str) -> DataFrame:
+        return df.groupBy(period).agg(count.cast("long").alias("grupos"), F.sum(spread).alias("dispersao")).withColumn(
+            "nivel", F.lit(level)
+        )
+
+    parts, names = [counted("aluno", groups, F.sum("n"), "spread")], list(levels)
+    while names:
+        level = names.pop()
+        around = Window.partitionBy(period, *names)
+        mean = F.sum(F.col("n") * F.col("mean")).over(around) / F.sum("n").over(around)
+        placed = groups.withColumn("outer", mean).withColumn("between", F.col("n") * F.pow(F.col("mean") - F.col("outer"), F.lit(2)))
+        parts.append(counted(level, placed, F.count(F.lit(1)), "between"))
+        groups = placed.groupBy(period, *names).agg(F.sum("n").alias("n"), F.first("outer").alias("mean"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def proficiency_inequality_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each year's spread in proficiency lies between states, between the municipalities of a
+    state, between the schools of a municipality and between the students of a school, in percent."""
+    scored = silver.clean_students(spark, source_dir).filter(F.col("proficiencia").isNotNull())
+    schools = scored.groupBy("ano", "id_municipio", "id_escola").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("proficiencia").alias("mean"),
+        (F.var_pop("proficiencia") * F.count(F.lit(1))).alias("spread"),
+        F.min("proficiencia").alias("least"),
+        F.max("proficiencia").alias("most"),
+    )
+    placed = indicators.with_state(schools, read_source(spark, source_dir, "diretorio_municipio"))
+    # The schools are few next to the students; every level reads them from the shared folder.
+    path = f"{work_dir(spark, 'inequality')}/schools"
+    placed.write.parquet(path)
+    groups = spark.read.parquet(path)
+    nesting = {"sigla_uf": "uf", "id_municipio": "municipio", "id_escola": "escola"}
+    spread = nested_spread(groups, list(nesting)).replace(nesting, subset=["nivel"])
+    years = groups.groupBy("ano").agg((F.min("least") < F.max("most")).alias("differ"))
+    total = spread.groupBy("ano").agg(F.sum("dispersao").alias("total"))
+    joined = join_null_safe(join_null_safe(spread, total, ["ano"]), years, ["ano"])
+    return joined.select(
+        "ano", "nivel", "grupos", F.when(F.col("differ"), percent_ratio("dispersao", "total")).alias("parte_pct")
+    )
+
+
 # DuckDB SQL over the source tables, stating what these queries return.
 _ASSESSED = """
 , assessed AS (
@@ -121,3 +175,26 @@ SELECT ano, arg_max(c, acertos * 1e12 - c) AS corte, max(acertos) AS acertos, ma
        {oracle_sql.pct_sql('max(acertos)', 'max(linhas)')} AS concordancia_pct
 FROM hits GROUP BY ano
 """)
+
+PROFICIENCY_INEQUALITY_BY_LEVEL_SQL = oracle_sql.with_students(f"""
+, scored AS (
+  SELECT s.ano, p.sigla_uf, s.id_municipio, s.id_escola, s.proficiencia AS x
+  FROM clean_students s LEFT JOIN {indicators.STATE_PAIRS_SQL} p ON s.id_municipio = p.dir_mun
+  WHERE proficiencia IS NOT NULL
+), means AS (
+  SELECT *, avg(x) OVER (PARTITION BY ano) AS m0, avg(x) OVER (PARTITION BY ano, sigla_uf) AS m1,
+         avg(x) OVER (PARTITION BY ano, sigla_uf, id_municipio) AS m2,
+         avg(x) OVER (PARTITION BY ano, sigla_uf, id_municipio, id_escola) AS m3
+  FROM scored
+), years AS (
+  SELECT ano, sum((m1 - m0) ** 2) AS uf, sum((m2 - m1) ** 2) AS municipio, sum((m3 - m2) ** 2) AS escola,
+         sum((x - m3) ** 2) AS aluno, min(x) < max(x) AS differ,
+         count(DISTINCT (sigla_uf, 0)) AS n_uf, count(DISTINCT (sigla_uf, id_municipio)) AS n_municipio,
+         count(DISTINCT (sigla_uf, id_municipio, id_escola)) AS n_escola, count(*) AS n_aluno
+  FROM means GROUP BY ano
+)
+SELECT ano, nivel, CAST(grupos AS BIGINT) AS grupos,
+       CASE WHEN differ THEN {oracle_sql.pct_sql('v', '(uf + municipio + escola + aluno)')} END AS parte_pct
+FROM years, LATERAL (VALUES ('uf', n_uf, uf), ('municipio', n_municipio, municipio), ('escola', n_escola, escola),
+                            ('aluno', n_aluno, aluno)) l(nivel, grupos, v)
+""")

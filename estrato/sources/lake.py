@@ -19,6 +19,8 @@ from estrato.sources.files import child, list_folder, path_exists
 
 PARTITION = "ingestion_date"
 IN_PROGRESS = "_temporary"
+# Columns stamped on every stored row.
+LINEAGE = ("_ingestion_date", "_source")
 # Names of the files of a per-event log.
 EVENT_FILES = "evento_*.json"
 
@@ -128,7 +130,7 @@ def snapshot_inventory(spark: SparkSession, bronze_dir: str, entities: list[str]
     )
 
 
-def snapshot_diff(spark: SparkSession, entity_dir: str, ignore: tuple[str, ...] = ("_ingestion_date", "_source")) -> DataFrame:
+def snapshot_diff(spark: SparkSession, entity_dir: str, ignore: tuple[str, ...] = LINEAGE) -> DataFrame:
     """Rows added and removed between the two latest snapshots, compared as multisets with
     lineage ignored and null equal to null (EXCEPT ALL in both directions)."""
     snaps = list_snapshots(spark, entity_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estrato.plans import audits, events, extracts, gold, indicators, proficiency, silver, sql, targets
+from estrato.plans import audits, events, extracts, gold, indicators, proficiency, recovery, silver, sql, targets
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     ("top_schools_by_rate", indicators.top_schools_by_rate, indicators.TOP_SCHOOLS_BY_RATE_SQL, False),
     ("label_cutoff_consistency", proficiency.label_cutoff_consistency, proficiency.LABEL_CUTOFF_CONSISTENCY_SQL, False),
     ("proficiency_cutoff_estimate", proficiency.proficiency_cutoff_estimate, proficiency.PROFICIENCY_CUTOFF_ESTIMATE_SQL, False),
+    ("proficiency_inequality_by_level", proficiency.proficiency_inequality_by_level, proficiency.PROFICIENCY_INEQUALITY_BY_LEVEL_SQL, False),
+    ("municipality_code_recovery", recovery.municipality_code_recovery, recovery.MUNICIPALITY_CODE_RECOVERY_SQL, False),
     ("quality_report", audits.quality_report, audits.QUALITY_REPORT_SQL, False),
     ("student_null_profile", audits.student_null_profile, audits.STUDENT_NULL_PROFILE_SQL, False),
     ("unmatched_student_count", audits.unmatched_student_count, audits.UNMATCHED_STUDENT_COUNT_SQL, False),
