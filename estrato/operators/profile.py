@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estrato.functions.numeric import percent_ratio
+from estrato.functions.numeric import nan_to_null, percent_ratio
 from estrato.operators.columns import quoted
 
 
@@ -50,6 +51,38 @@ def null_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def column_values(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ()) -> DataFrame:
+    """One row per table (``entity``) and column: ``linhas`` (rows), ``valores`` (distinct non-null values) and
+    ``null_pct``, the share of nulls, null for a table without rows. NaN counts as null.
+
+    Every value becomes a row with its column's name, and equal ones are counted on each task before the one
+    shuffle that all tables and columns share. That takes exact distinct counts of any number of columns at once."""
+    named, parts = [], []
+    for entity, df in tables.items():
+        fields = [f for f in df.schema.fields if f.name not in set(exclude)]
+        named += [(entity, f.name) for f in fields]
+        values = []
+        for f in fields:
+            value = F.col(quoted(f.name))
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                # Adding 0 makes the two zeros one.
+                value = nan_to_null(value) + F.lit(0.0)
+            values.append(F.struct(F.lit(f.name).alias("column_name"), value.cast("string").alias("value")))
+        parts.append(df.select(F.lit(entity).alias("entity"), F.inline(F.array(*values))))
+    counted = reduce(DataFrame.unionByName, parts).groupBy("entity", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = counted.groupBy("entity", "column_name").agg(
+        F.sum("n").alias("linhas"), F.count("value").alias("valores"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls")
+    )
+    columns = parts[0].sparkSession.createDataFrame(named, "entity string, column_name string")
+    return columns.join(profile, ["entity", "column_name"], "left").select(
+        "entity",
+        "column_name",
+        F.coalesce("linhas", F.lit(0)).cast("long").alias("linhas"),
+        F.coalesce("valores", F.lit(0)).cast("long").alias("valores"),
+        percent_ratio(F.coalesce("nulls", F.lit(0)), "linhas").alias("null_pct"),
+    )
+
+
 def table_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row and column counts of each named table, as (table_name, linhas, colunas)."""
     parts = [

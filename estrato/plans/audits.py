@@ -16,6 +16,7 @@ from estrato.operators.quality import (
 )
 from estrato.plans import extracts, oracle_sql, silver
 from estrato.plans.schema import STUDENT_CODED, RESULT_CODED, STUDENT_CRITICAL, STUDENT_KEY
+from estrato.sources.lake import LINEAGE
 from estrato.sources.tables import SOURCE_TABLES, read_source, read_sources
 
 SILVER_STUDENTS = "alfabetizacao_integrado"
@@ -201,7 +202,7 @@ def entity_null_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
             frames[e] = silver.clean_entity(spark, source_dir, e)
     frames[EVENTS_ENTITY] = clean_events(valid_events(read_source(spark, source_dir, "eventos")))
     parts = [
-        null_profile(df, ("_ingestion_date", "_source")).select(F.lit(name).alias("entity"), "column_name", "null_pct")
+        null_profile(df, LINEAGE).select(F.lit(name).alias("entity"), "column_name", "null_pct")
         for name, df in frames.items()
     ]
     return union_all(parts)
@@ -381,6 +382,18 @@ def _entity_null_profiles_sql() -> str:
 ENTITY_NULL_PROFILES_SQL = _entity_null_profiles_sql()
 
 
+def _silver_entities_sql() -> str:
+    cleaned = _cleaned_entities_sql()
+    return " UNION ALL ".join(
+        f"SELECT '{e}' AS entity, '{c}' AS column_name, count(*) AS linhas, count(DISTINCT {c}) AS valores, "
+        f"{oracle_sql.pct_sql(f'count(*) FILTER (WHERE {c} IS NULL)', 'nullif(count(*), 0)')} AS null_pct FROM ({cleaned[e]}) t"
+        for e, columns in _entity_columns().items() for c, _ in columns
+    )
+
+
+SILVER_ENTITIES_SQL = _silver_entities_sql()
+
+
 def _integrity_sql() -> str:
     cleaned = _cleaned_entities_sql()
     municipio_dir = f"(SELECT DISTINCT {oracle_sql.pad_sql('id_municipio')} AS k FROM diretorio_municipio)"

@@ -8,7 +8,10 @@ Dimensions are broadcast after a size check, so the fact table is scanned once w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from estrato.operators.enrich import decode_columns, dictionary_rows, directory_lookup, fit_broadcast
 from estrato.plans import oracle_sql
@@ -184,3 +187,42 @@ PREVIEW_ROWS_SQL = (
     + ", ".join(f"{c} ASC NULLS LAST" for c in STUDENT_COLUMNS)
     + " LIMIT 5"
 )
+
+
+# Columns of the preview of all extracts, in order.
+PREVIEW_COLUMNS = [
+    "ano", "sigla_uf", "sigla_uf_nome", "id_municipio", "id_municipio_nome", "id_escola", "id_aluno", "caderno", "serie",
+    "rede", "presenca", "preenchimento_caderno", "alfabetizado", "proficiencia", "peso_aluno", *_RESULTS, *TARGETS,
+    "nivel_alfabetizacao", "percentual_participacao",
+]
+
+
+def preview_extracts(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each of the six extracts, numbered, ordered by all their columns. Columns that an
+    extract lacks are null."""
+    from estrato.operators.profile import preview_rows as top_rows
+
+    parts = []
+    for entity, extract in ENTITY_EXTRACTS.items():
+        top = top_rows(extract(spark, source_dir), n)
+        order = Window.partitionBy(F.lit(entity)).orderBy(*[F.col(c).asc_nulls_last() for c in top.columns])
+        parts.append(top.select(F.lit(entity).alias("entity"), F.row_number().over(order).cast("long").alias("posicao"), "*"))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return both.select("entity", "posicao", *PREVIEW_COLUMNS)
+
+
+PREVIEW_EXTRACTS_SQL = (
+    f"SELECT entity, posicao, {', '.join(PREVIEW_COLUMNS)} FROM ("
+    + " UNION ALL BY NAME ".join(
+        f"(SELECT '{entity}' AS entity, row_number() OVER () AS posicao, * FROM (SELECT * FROM ({sql}) x ORDER BY ALL ASC NULLS LAST LIMIT 5) y)"
+        for entity, sql in {
+            "uf": EXTRACT_STATE_RESULTS_SQL,
+            "municipio": EXTRACT_MUNICIPAL_RESULTS_SQL,
+            "meta_alfabetizacao_brasil": EXTRACT_NATIONAL_TARGETS_SQL,
+            "meta_alfabetizacao_uf": EXTRACT_STATE_TARGETS_SQL,
+            "meta_alfabetizacao_municipio": EXTRACT_MUNICIPAL_TARGETS_SQL,
+            "dados_alunos": EXTRACT_STUDENTS_SQL,
+        }.items()
+    )
+    + ")"
+)

@@ -83,6 +83,11 @@ def rate_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_by_group(_students(spark, source_dir), ["ano", "rede"], rows_name="linhas")
 
 
+def rate_by_network_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Literacy rate per state, school network label and year, for comparing the networks of a state."""
+    return rate_by_group(_students_with_state(spark, source_dir), ["sigla_uf", "rede", "ano"])
+
+
 def rate_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
     """Literacy rate and number of students per school, municipality and year."""
     return rate_by_group(_students(spark, source_dir), ["id_municipio", "ano", "id_escola"])
@@ -198,6 +203,12 @@ SELECT sigla_uf, ano, {oracle_sql.rate_sql()} AS taxa_alfabetizacao_calculada,
 FROM sw GROUP BY sigla_uf, ano
 """)
 
+RATE_BY_NETWORK_STATE_SQL = oracle_sql.with_students(_STUDENTS_WITH_STATE + f"""
+SELECT sigla_uf, rede, ano, {oracle_sql.rate_sql()} AS taxa_alfabetizacao_calculada,
+       CAST(count(id_aluno) AS BIGINT) AS total_alunos
+FROM sw GROUP BY sigla_uf, rede, ano
+""")
+
 RATE_ROLLUP_SQL = oracle_sql.with_students(_STUDENTS_WITH_STATE + f"""
 SELECT CASE grouping(sigla_uf, id_municipio, ano) WHEN 0 THEN 'municipio' WHEN 2 THEN 'uf'
             WHEN 6 THEN 'brasil' ELSE 'total' END AS nivel,

@@ -5,23 +5,28 @@ Layout under a lake root::
     bronze/<entity>/ingestion_date=<day>/    dated snapshots of the six extracts
     bronze/streaming_eventos/ingestion_date=<day>/   landed events (JSON records)
     silver/alfabetizacao_integrado/          cleaned students, lineage kept
+    silver/<entity>/                         the five other entities, cleaned, lineage kept
     silver/streaming_eventos_silver/         cleaned events, when there are any
     silver/null_profile/, silver/quality_report/
     gold/indicador_por_municipio/, gold/metas_vs_resultados/, gold/evolucao_temporal/
+    gold/painel_municipal/, gold/indicador_estadual_hibrido/
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estrato.operators.cleaning import clean_table
 from estrato.operators.enrich import count_unmatched
-from estrato.operators.profile import null_profile
+from estrato.operators.profile import column_values, null_profile
+from estrato.operators.quality import union_all
 from estrato.plans import audits, events, extracts, gold
 from estrato.plans.schema import BRONZE_ENTITIES, BRONZE_SOURCE, EVENTS_ENTITY
 from estrato.plans.silver import clean_students
@@ -32,8 +37,12 @@ from estrato.streaming.cleaning import clean_events
 from estrato.sources.files import path_exists
 from estrato.streaming.feed import read_landed
 
+T = TypeVar("T")
+
 SILVER_STUDENTS = "alfabetizacao_integrado"
 SILVER_EVENTS = "streaming_eventos_silver"
+STUDENTS_ENTITY = "dados_alunos"
+OTHER_ENTITIES = [e for e in BRONZE_ENTITIES if e != STUDENTS_ENTITY]
 GOLD_TABLES = ["indicador_por_municipio", "metas_vs_resultados", "evolucao_temporal"]
 
 
@@ -57,7 +66,7 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 6) -> dict[str, int]:
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 6) -> dict[str, T]:
     """Run independent Spark jobs from several driver threads so that their stages share the
     cluster instead of queueing; returns each task's result by name."""
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
@@ -65,17 +74,19 @@ def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = 6) -> d
         return {name: f.result() for name, f in futures.items()}
 
 
-def counts_of(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several DataFrames, computed in one job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("k"), "n") for k, df in frames.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["k"]: r["n"] for r in union.collect()}
+def store_cleaned(raw: DataFrame, path: str, clean: Callable[[DataFrame], DataFrame] = clean_table) -> tuple[int, int]:
+    """Clean a table and store it, replacing what was there; returns its rows before and after cleaning, both
+    counted while it is written."""
+    before = Observation()
+    after = write_counted(clean(raw.observe(before, F.count(F.lit(1)).alias("rows"))), lambda df: lake.write_table(df, path))
+    # Adaptive execution takes an empty table out of the plan, and its count with it.
+    return int(before.get["rows"]) if after else 0, after
 
 
-def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str, run_date: str) -> DataFrame:
-    """Store the six extracts, stamped with lineage, as the Bronze snapshot of ``run_date``.
+def run_bronze_ingest(
+    spark: SparkSession, source_dir: str, lake_root: str, run_date: str, entities: Sequence[str] = BRONZE_ENTITIES
+) -> DataFrame:
+    """Store the extracts, all six by default, stamped with lineage, as the Bronze snapshot of ``run_date``.
 
     Contents are not cleaned. Returns (entity, row_count) counted from what was stored.
     """
@@ -88,76 +99,58 @@ def run_bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str, run_
             )
         return task
 
-    counts = run_concurrently({e: store(e) for e in BRONZE_ENTITIES})
-    return _rows(spark, [(e, counts[e]) for e in BRONZE_ENTITIES], "entity string, row_count bigint")
+    counts = run_concurrently({e: store(e) for e in entities})
+    return _rows(spark, [(e, counts[e]) for e in entities], "entity string, row_count bigint")
+
+
+def silver_path(lake_root: str, entity: str) -> str:
+    """Where Silver keeps a cleaned entity."""
+    return f"{lake_root}/silver/{SILVER_STUDENTS if entity == STUDENTS_ENTITY else entity}"
+
+
+def store_entities(spark: SparkSession, lake_root: str, entities: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """Clean the latest Bronze snapshot of each entity once and store it in Silver, replacing what was there.
+
+    Returns the rows of each before and after. Every snapshot is looked up before anything is written, so an
+    entity without one raises ``FileNotFoundError`` and leaves Silver as it was."""
+    raw = {e: lake.read_latest_snapshot(spark, f"{lake_root}/bronze/{e}") for e in entities}
+    return run_concurrently({e: partial(store_cleaned, raw[e], silver_path(lake_root, e)) for e in entities})
+
+
+def run_silver_entities(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Store the five non-student entities in Silver and describe every column of the stored tables: rows,
+    distinct values and share of nulls."""
+    store_entities(spark, lake_root, OTHER_ENTITIES)
+    return column_values({e: lake.read_table(spark, silver_path(lake_root, e)) for e in OTHER_ENTITIES}, lake.LINEAGE)
 
 
 def run_silver_build(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Clean the latest Bronze snapshot of each entity and all landed events; store Silver
-    students, Silver events (when there are any) and the null profile of every entity.
+    """Clean the latest Bronze snapshot of each entity and all landed events, each once; store them in
+    Silver (events only when there are any) with the null profile of every entity.
 
     Returns per entity rows before and after removing exact duplicates and, for students,
     the rows whose municipality is absent from the cleaned municipal results (counted, never
     dropped). An entity without a snapshot raises ``FileNotFoundError``.
     """
-    bronze, silver = f"{lake_root}/bronze", f"{lake_root}/silver"
-    raw = {e: lake.read_latest_snapshot(spark, f"{bronze}/{e}") for e in BRONZE_ENTITIES}
-    cleaned = {e: clean_table(df) for e, df in raw.items()}
-
-    students_path = f"{silver}/{SILVER_STUDENTS}"
-    events_path = f"{silver}/{SILVER_EVENTS}"
-    landed = read_landed(spark, f"{bronze}/{EVENTS_ENTITY}").select(*EVENT_COLUMNS)
-    small = [e for e in BRONZE_ENTITIES if e != "dados_alunos"]
-
-    def store_events() -> int:
-        if not _count(landed):
-            return 0
-        return write_counted(clean_events(landed), lambda df: lake.write_table(df, events_path))
-
-    counted: dict[str, int] = {}
-
-    def count_entities() -> int:
-        counted.update(counts_of({f"before:{e}": raw[e] for e in BRONZE_ENTITIES}))
-        counted.update(counts_of({f"after:{e}": cleaned[e] for e in small}))
-        return 0
-
-    # Independent jobs run side by side: the students, the events and the entity counts.
-    stored = run_concurrently({
-        "students": lambda: write_counted(cleaned["dados_alunos"], lambda df: lake.write_table(df, students_path)),
-        "events": store_events,
-        "landed": lambda: _count(landed),
-        "counts": count_entities,
-    })
-    counted["after:dados_alunos"] = stored["students"]
-    n_landed, n_events = stored["landed"], stored["events"]
-    students = lake.read_table(spark, students_path)
-
-    profiles = [null_profile(students, ("_ingestion_date", "_source")).select(F.lit("dados_alunos").alias("entity"), "*")]
-    for e in small:
-        profiles.append(null_profile(cleaned[e], ("_ingestion_date", "_source")).select(F.lit(e).alias("entity"), "*"))
-    if n_events:
-        profiles.append(null_profile(lake.read_table(spark, events_path)).select(F.lit(EVENTS_ENTITY).alias("entity"), "*"))
-    profile = profiles[0]
-    for p in profiles[1:]:
-        profile = profile.unionByName(p)
-
-    unmatched_box: dict[str, int] = {}
-
-    def unmatched_students() -> int:
-        row = count_unmatched(students, cleaned["municipio"], "id_municipio").first()
-        unmatched_box["n"] = row["unmatched"]
-        return 0
-
-    run_concurrently({
-        "unmatched": unmatched_students,
-        "profile": lambda: write_counted(profile, lambda df: lake.write_table(df, f"{silver}/null_profile")),
+    events_path = f"{lake_root}/silver/{SILVER_EVENTS}"
+    landed = read_landed(spark, f"{lake_root}/bronze/{EVENTS_ENTITY}").select(*EVENT_COLUMNS)
+    counts = store_entities(spark, lake_root, BRONZE_ENTITIES)
+    counts[EVENTS_ENTITY] = (0, 0) if landed.isEmpty() else store_cleaned(landed, events_path, clean_events)
+
+    stored = {e: lake.read_table(spark, silver_path(lake_root, e)) for e in BRONZE_ENTITIES}
+    if counts[EVENTS_ENTITY][0]:
+        stored[EVENTS_ENTITY] = lake.read_table(spark, events_path)
+    profile = union_all(
+        [null_profile(df, lake.LINEAGE).select(F.lit(e).alias("entity"), "*") for e, df in stored.items()]
+    )
+    side_results = run_concurrently({
+        "unmatched": lambda: count_unmatched(stored[STUDENTS_ENTITY], stored["municipio"], "id_municipio").first()["unmatched"],
+        "profile": lambda: write_counted(profile, lambda df: lake.write_table(df, f"{lake_root}/silver/null_profile")),
     })
-    unmatched = unmatched_box["n"]
-    rows = []
-    for e in BRONZE_ENTITIES:
-        before, after = counted[f"before:{e}"], counted[f"after:{e}"]
-        rows.append((e, before, before - after, after, unmatched if e == "dados_alunos" else None))
-    rows.append((EVENTS_ENTITY, n_landed, n_landed - n_events, n_events, None))
+    rows = [
+        (e, before, before - after, after, side_results["unmatched"] if e == STUDENTS_ENTITY else None)
+        for e, (before, after) in counts.items()
+    ]
     return _rows(
         spark, rows,
         "entity string, rows_before bigint, duplicates_removed bigint, rows_after bigint, unmatched bigint",
@@ -237,6 +230,14 @@ def bronze_ingest(spark: SparkSession, source_dir: str, run_date: str | None = N
     return run_bronze_ingest(spark, source_dir, work_dir(spark, "lake"), run_date or today_utc())
 
 
+def silver_entities(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Bronze ingest of the five non-student entities, then their cleaned Silver tables, one row per stored
+    column with its rows, distinct values and share of nulls."""
+    root = work_dir(spark, "lake")
+    run_bronze_ingest(spark, source_dir, root, run_date or today_utc(), OTHER_ENTITIES)
+    return run_silver_entities(spark, root)
+
+
 def silver_build(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
     """Bronze ingest and event landing, then the Silver build and its per-entity counts."""
     root = work_dir(spark, "lake")
@@ -253,11 +254,11 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
-    """Bronze ingest and Silver build, then the three Gold tables and their row counts."""
+    """The three Gold tables and their row counts, from a new lake that holds only what Gold reads: the
+    students in Bronze and Silver and the municipal targets in Bronze."""
     root = work_dir(spark, "lake")
-    run_bronze_ingest(spark, source_dir, root, run_date or today_utc())
-    events.land_feed(spark, source_dir, root)
-    run_silver_build(spark, root)
+    run_bronze_ingest(spark, source_dir, root, run_date or today_utc(), [STUDENTS_ENTITY, "meta_alfabetizacao_municipio"])
+    store_entities(spark, root, [STUDENTS_ENTITY])
     return run_gold_build(spark, root)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from estrato.plans import audits, events, extracts, gold, indicators, proficiency, recovery, silver, sql, targets
+from estrato.plans import (
+    audits, events, extracts, gold, indicators, jobs, panels, proficiency, recovery, silver, sql, targets,
+)
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -17,11 +19,13 @@ CASES = [
     ("extract_national_targets", extracts.extract_national_targets, extracts.EXTRACT_NATIONAL_TARGETS_SQL, False),
     ("sql_extract", sql.sql_extract, sql.ABOVE_MEAN_MUNICIPALITIES_SQL, False),
     ("preview_rows", extracts.preview_rows, extracts.PREVIEW_ROWS_SQL, True),
+    ("preview_extracts", extracts.preview_extracts, extracts.PREVIEW_EXTRACTS_SQL, False),
     ("clean_students", silver.clean_students, silver.CLEAN_STUDENTS_SQL, False),
     ("rate_by_municipality_year", gold.rate_by_municipality_year, gold.RATE_BY_MUNICIPALITY_YEAR_SQL, False),
     ("targets_vs_results", gold.targets_vs_results, gold.TARGETS_VS_RESULTS_SQL, False),
     ("yearly_rate_trend", gold.yearly_rate_trend, gold.YEARLY_RATE_TREND_SQL, True),
     ("rate_by_state_year", indicators.rate_by_state_year, indicators.RATE_BY_STATE_YEAR_SQL, False),
+    ("rate_by_network_state", indicators.rate_by_network_state, indicators.RATE_BY_NETWORK_STATE_SQL, False),
     ("rate_rollup", indicators.rate_rollup, indicators.RATE_ROLLUP_SQL, False),
     ("rate_by_network", indicators.rate_by_network, indicators.RATE_BY_NETWORK_SQL, False),
     ("rate_by_school", indicators.rate_by_school, indicators.RATE_BY_SCHOOL_SQL, False),
@@ -37,6 +41,9 @@ CASES = [
     ("proficiency_cutoff_estimate", proficiency.proficiency_cutoff_estimate, proficiency.PROFICIENCY_CUTOFF_ESTIMATE_SQL, False),
     ("proficiency_inequality_by_level", proficiency.proficiency_inequality_by_level, proficiency.PROFICIENCY_INEQUALITY_BY_LEVEL_SQL, False),
     ("municipality_code_recovery", recovery.municipality_code_recovery, recovery.MUNICIPALITY_CODE_RECOVERY_SQL, False),
+    ("silver_entities", jobs.silver_entities, audits.SILVER_ENTITIES_SQL, False),
+    ("municipal_scorecard", panels.municipal_scorecard, panels.MUNICIPAL_SCORECARD_SQL, False),
+    ("hybrid_state_indicator", panels.hybrid_state_indicator, panels.HYBRID_STATE_INDICATOR_SQL, False),
     ("quality_report", audits.quality_report, audits.QUALITY_REPORT_SQL, False),
     ("student_null_profile", audits.student_null_profile, audits.STUDENT_NULL_PROFILE_SQL, False),
     ("unmatched_student_count", audits.unmatched_student_count, audits.UNMATCHED_STUDENT_COUNT_SQL, False),
