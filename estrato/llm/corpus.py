@@ -12,6 +12,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Stored:
     """A folder in the cluster's shared storage for the intermediate tables of one run.
 

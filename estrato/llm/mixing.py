@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrato.llm.corpus import Stored, read_table
+from estrato.llm.corpus import Stored, read_table, unused_name
 
 #: Documents rounded together in one task; the rounding error of each such group is a few words.
 GROUP_ROWS = 20_000
@@ -95,7 +95,7 @@ def round_to_copies(group: pd.DataFrame) -> pd.DataFrame:
         more = size > 0 and rate - low > 1e-6 and owed + (rate - low) * size >= size / 2
         copies.append(low + more if size else 0)
         owed += (rate - copies[-1]) * size
-    return group.assign(copies=copies)[["doc_id", "source", "size", "copies"]]
+    return group.assign(copies=copies)[["doc_id", "no_id", "source", "size", "copies"]]
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -104,8 +104,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
 
     ``weights`` has a ``weight`` above 0 for each ``source``, 1 for those it leaves out. Without it, a
     source weighs its size to the power SIZE_POWER. The mix is as long as the corpus. A null source is a source of its own,
-    and a document without words is never taken. Repeated rows are counted and taken separately.
-    The same rows give the same copies."""
+    and a document without words is never taken. Repeated rows are counted and taken separately,
+    and so are documents without an id. The same rows give the same copies."""
     stored = Stored(documents.sparkSession, "mix")
     sized = stored.keep(
         documents.select(
@@ -129,11 +129,14 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
     plan = sources.join(rates, sources["source"].eqNullSafe(rates["of"])).drop("of", "weight")
     plan = stored.keep(plan.withColumnRenamed("source", "of"), "plan")
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("documents") / GROUP_ROWS))
+    # A missing id would turn the ids of its whole group into doubles in pandas.
+    whole_id = F.coalesce("doc_id", F.lit(0)).alias("doc_id")
     copies = (
         sized.join(plan, sized["source"].eqNullSafe(plan["of"]))
-        .select("doc_id", "source", "size", "rate", part.alias("part"))
+        .select(whole_id, F.isnull("doc_id").alias("no_id"), "source", "size", "rate", part.alias("part"))
         .groupBy("source", "part")
-        .applyInPandas(round_to_copies, "doc_id long, source string, size long, copies long")
+        .applyInPandas(round_to_copies, "doc_id long, no_id boolean, source string, size long, copies long")
+        .withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id")))
     )
     return copies.join(plan, copies["source"].eqNullSafe(plan["of"])).select(
         "doc_id", "source", "size", "source_size", "target", "copies"
@@ -142,14 +145,11 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, most_cop
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it. Rows that
-    repeat an id are taken alike."""
-    taken = mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").alias("copies")
-    )
-    joined = documents.join(taken.hint("merge"), documents["doc_id"] == taken["taken_id"])
-    return joined.select(documents["*"], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop(
-        "copy"
-    )
+    repeat an id are taken alike, and so are all documents without one."""
+    of, copies, copy = (unused_name(documents, name) for name in ("taken_id", "copies", "copy"))
+    taken = mix_sources(documents).where("copies > 0").groupBy(F.col("doc_id").alias(of)).agg(F.max("copies").cast("int").alias(copies))
+    joined = documents.join(taken.hint("merge"), documents["doc_id"].eqNullSafe(taken[of]))
+    return joined.select(documents["*"], F.explode(F.sequence(F.lit(1), taken[copies])).alias(copy)).drop(copy)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

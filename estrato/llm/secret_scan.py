@@ -80,9 +80,13 @@ def find_spans(texts: Sequence[str], automaton: Automaton, rules: Sequence[Rule]
             held, hi = held + len(raw[hi]) + 1, hi + 1
         data = b"\n".join(raw[lo:hi])
         begins = np.cumsum([0] + [len(r) + 1 for r in raw[lo : hi - 1]])
-        for start, end, found in zip(*_pieces_with_matches(np.frombuffer(data, np.uint8), automaton)):
-            text = int(np.searchsorted(begins, start, side="right")) - 1
-            before = len(data[begins[text] : start].decode())
+        pieces = sorted(zip(*(part.tolist() for part in _pieces_with_matches(np.frombuffer(data, np.uint8), automaton))))
+        texts_of = np.searchsorted(begins, [start for start, _, _ in pieces], side="right") - 1
+        last, at, before = -1, 0, 0
+        for text, (start, end, found) in zip(texts_of.tolist(), pieces):
+            if text != last:
+                last, at, before = text, int(begins[text]), 0
+            before, at = before + len(data[at:start].decode()), start
             piece = data[start:end].decode()
             for k, rule in enumerate(rules):
                 if found >> k & 1:

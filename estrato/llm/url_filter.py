@@ -20,6 +20,7 @@ ORDER = 3
 #: Characters the models tell apart; all others count as one. With ORDER, this bounds the model to
 #: 47 + 47^2 + 47^3 rows, about 5 MB, so it can be broadcast.
 ALPHABET = LOWER + "0123456789./_~%+:@-" + "^"
+OTHER = "*"
 SMOOTHING = 2.0
 # Rules as (verdict, host and beginning of the path).
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -45,7 +46,7 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 def _grams(texts: DataFrame) -> DataFrame:
     """Every run of 1 to ORDER characters of ``text``, with the other columns."""
-    known = F.regexp_replace("text", f"[^{ALPHABET[:-1]}]", "*")
+    known = F.regexp_replace("text", f"[^{ALPHABET[:-1]}]", OTHER)
     marked = texts.withColumn("marked", F.concat(F.lit("^" * (ORDER - 1)), known)).where("length(text) > 0")
     at = marked.withColumn("end", F.explode(F.sequence(F.lit(ORDER), F.length("marked"))))
     run = lambda k: F.substring("marked", F.col("end") - (k - 1), F.lit(k))
@@ -56,13 +57,18 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 def train_ratio(labelled: DataFrame, stored: Stored) -> DataFrame:
     """``gram, weight`` from addresses (``text``) with a ``verdict``: what a run of characters adds to
-    the log-likelihood ratio over its last characters alone."""
+    the log-likelihood ratio over its last characters alone.
+
+    Every character is listed after each known context, seen there or not, so an unseen run weighs what
+    its context says about it. After an unknown context only the shorter runs count."""
     kinds = ("allow", "block")
     counts = stored.keep(
         _grams(labelled).groupBy("gram").agg(*(F.count_if(F.col("verdict") == k).alias(k) for k in kinds)), "counts"
     ).withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)"))
     totals = counts.groupBy("context", F.length("gram").alias("size")).agg(*(F.sum(k).alias(f"all_{k}") for k in kinds))
-    counts = counts.withColumn("size", F.length("gram")).join(totals, ["context", "size"])
+    characters = F.array(*map(F.lit, ALPHABET[:-1] + OTHER))
+    possible = totals.withColumn("gram", F.explode(F.transform(characters, lambda c: F.concat("context", c))))
+    counts = possible.join(counts.select("gram", *kinds), "gram", "left").fillna(0, list(kinds))
     shorter = None
     for size in range(1, ORDER + 1):
         level = counts.where(F.col("size") == size)
@@ -85,16 +91,16 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES)
     """Per page ``page_id, host, path, rule, verdict`` and ``score``, above 0 if the models accept.
 
     The longest fitting rule decides. Pages that no rule fits get the models' verdict; the models
-    learn from the addresses that rules decide, repeated addresses once. An address with neither host
-    nor path, or any without labelled addresses of both kinds to learn from, has a null score and is
+    learn from the addresses that rules decide, repeated addresses once, and read all that follows
+    ``://``. An address with nothing there, or any without labelled addresses of both kinds to learn from, has a null score and is
     allowed. Repeated rows each give a row and other columns are ignored."""
     stored = Stored(pages.sparkSession, "addresses")
     host, path = address_parts(F.col("url"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path"))
+    address = F.coalesce(F.regexp_extract("url", "(?s)://(.*)", 1), F.lit(""))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), F.translate(address, UPPER, LOWER).alias("text"))
     judged = judged.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     judged = judged.select(
-        "page_id", "host", "path", "fit.rule", F.col("fit.verdict").alias("verdict"),
-        F.translate(F.concat("host", "path"), UPPER, LOWER).alias("text"),
+        "page_id", "host", "path", "text", "fit.rule", F.col("fit.verdict").alias("verdict")
     )
     texts = judged.groupBy("text").agg(F.min("verdict").alias("verdict"))
     model = train_ratio(texts.where("verdict is not null"), stored)

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from estrato.llm.top_products import top_inner_products, whole_components
-from estrato.llm.url_filter import judge_addresses
+from estrato.llm.corpus import Stored
+from estrato.llm.url_filter import judge_addresses, train_ratio
 
 
 def test_best_products_equal_brute_force(spark):
@@ -44,3 +45,19 @@ def test_addresses_follow_the_longest_rule_or_their_spelling(spark):
     assert [got[k] for k in (62, 63, 64)] == [("", "", None, "allow")] * 3
     assert got[65][3] == "block" and got[66][3] == "allow"
     assert {got[k][3] for k in range(30)} == {"block"} and {got[k][3] for k in range(30, 60)} == {"allow"}
+
+
+def test_all_of_an_address_counts(spark):
+    rules = (("block", "bad.com/"), ("allow", "good.org/"))
+    urls = [f"http://bad.com/x?casino={k}" for k in range(30)] + [f"http://good.org/x?science={k}" for k in range(30)]
+    rows = judge_addresses(
+        spark.createDataFrame(list(enumerate([*urls, "http://a.de/x?casino=99", "http://a.de/x?science=99"])), "page_id long, url string"), rules
+    ).collect()
+    assert {r.page_id: r.verdict for r in rows if r.page_id >= 60} == {60: "block", 61: "allow"}
+
+
+def test_weights_of_all_next_characters_come_from_distributions(spark):
+    texts = [("abcab", "allow"), ("abd?", "allow"), ("xyzxx", "block"), ("ab", "block")]
+    model = {r.gram: r.weight for r in train_ratio(spark.createDataFrame(texts, "text string, verdict string"), Stored(spark, "test")).collect()}
+    # Both models know the context "ab" once each from its start; an unseen character there weighs as much as any other unseen one.
+    assert len({round(model["ab" + c], 9) for c in "qrs"}) == 1 and "abq" in model and "qab" not in model
