@@ -188,6 +188,24 @@ def event_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert.read_state(spark, f"{root}/state_table")
 
 
+def feed_activity(spark: SparkSession, source_dir: str, pause: float = 600.0) -> DataFrame:
+    """Each unbroken period of the feed, read as a stream: its deliveries, how many are invalid, and the silence
+    before it. More than ``pause`` seconds between two deliveries end a period."""
+    from estrato.streaming import activity
+
+    root = work_dir(spark, "activity")
+    received = receive(spark, _feed(spark, source_dir), f"{root}/inbox/eventos")
+    feed = receipts_stream(spark, received, FILES_PER_TRIGGER)
+    finish(activity.start_activity(feed, f"{root}/slices", f"{root}/_checkpoints/activity", pause))
+    return activity.read_activity(spark, f"{root}/slices", pause)
+
+
+def event_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field and type that event bodies really have, how often and since when, beside the type the event
+    schema expects; schema fields that an object lacks count as missing."""
+    return feed_events.field_types(_feed(spark, source_dir))
+
+
 def event_upsert_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version the current-state table held per state and year, with the arrival day whose batch set
     it and the one whose batch ended it, stored as a table and read back."""
@@ -316,6 +334,31 @@ SELECT uf_norm AS uf_sigla, ano, lote, lead(lote) OVER (PARTITION BY uf_norm, an
 FROM started
 """
 
+FEED_ACTIVITY_SQL = f"""WITH {VALIDATED_SQL}
+, marked AS (
+  SELECT *, coalesce(epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER (ORDER BY arrival_ts)) > 600000000, true) AS starts FROM parsed
+), numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (ORDER BY arrival_ts) AS k FROM marked)
+SELECT min(arrival_ts) AS inicio, max(arrival_ts) AS fim, CAST(count(*) AS BIGINT) AS entregas,
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS invalidas,
+       (epoch_us(min(arrival_ts)) - epoch_us(lag(max(arrival_ts)) OVER (ORDER BY k))) / 1e6 AS silencio_segundos
+FROM numbered GROUP BY k
+"""
+
+EVENT_SCHEMA_DRIFT_SQL = f"""WITH {VALIDATED_SQL}
+, objects AS (SELECT seq, arrival_ts, j FROM validated WHERE json_type(j) = 'OBJECT'),
+fields AS (
+  SELECT arrival_ts, campo, json_type(j, '$."' || campo || '"') AS t FROM objects, LATERAL unnest(list_distinct(json_keys(j))) u(campo)
+  UNION ALL
+  SELECT arrival_ts, campo, 'MISSING' FROM objects, (VALUES {', '.join(f"('{c}')" for c in EVENT_COLUMNS)}) v(campo)
+  WHERE NOT list_contains(json_keys(j), campo)
+)
+SELECT campo, CASE WHEN t IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN 'number' WHEN t = 'VARCHAR' THEN 'string' ELSE lower(t) END AS tipo,
+       CASE WHEN campo IN ('ano', 'taxa_alfabetizacao', 'meta_pactuada') THEN 'number'
+            WHEN campo IN ('event_id', 'event_type', 'event_timestamp', 'uf_sigla') THEN 'string' END AS esperado,
+       CAST(count(*) AS BIGINT) AS entregas, min(arrival_ts) AS primeira_chegada, max(arrival_ts) AS ultima_chegada
+FROM fields GROUP BY 1, 2
+"""
+
 EVENT_QUARANTINE_SQL = f"""WITH {VALIDATED_SQL}
 SELECT v.seq, v.arrival_ts, e.body FROM validated v JOIN eventos e ON v.seq = e.seq WHERE NOT v.valid
 """

@@ -52,18 +52,21 @@ def rate_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def rate_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Literacy rate per year rolled up from municipality to state, country and overall.
 
-    One grouping-sets aggregate: (state, municipality, year), (state, year), (year) and ().
+    Students are counted per municipality and year first, so only those counts get their states and go
+    through the grouping sets (state, municipality, year), (state, year), (year) and ().
     The grouping id, not a null value, tells the levels apart, so null keys inside a level
     still form their own groups.
     """
-    students = _students_with_state(spark, source_dir)
-    flag = label_flag(F.col("alfabetizado"), YES)
-    grouped = students.groupingSets(
+    municipalities = _students(spark, source_dir).groupBy("id_municipio", "ano").agg(
+        F.sum(label_flag("alfabetizado", YES)).alias("yes"), F.count(F.lit(1)).alias("rows"), F.count("id_aluno").alias("students")
+    )
+    placed = with_state(municipalities, read_source(spark, source_dir, "diretorio_municipio"))
+    grouped = placed.groupingSets(
         [["sigla_uf", "id_municipio", "ano"], ["sigla_uf", "ano"], ["ano"], []],
         "sigla_uf", "id_municipio", "ano",
     ).agg(
-        percent_of(F.avg(flag)).alias("taxa_alfabetizacao_calculada"),
-        F.count("id_aluno").cast("long").alias("total_alunos"),
+        percent_of(F.sum("yes") / F.sum("rows")).alias("taxa_alfabetizacao_calculada"),
+        F.coalesce(F.sum("students"), F.lit(0)).cast("long").alias("total_alunos"),
         F.grouping_id().alias("__level"),
     )
     nivel = (

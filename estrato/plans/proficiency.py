@@ -56,10 +56,11 @@ def best_cutoff(rows: DataFrame, period: str = "ano", score: str = "proficiencia
     per_score = rows.groupBy(period, score).agg(
         F.sum(yes).alias("__yes"), F.count(F.lit(1)).alias("__rows")
     ).withColumn("__gain", F.col("__rows") - 2 * F.col("__yes"))
-    totals = per_score.groupBy(period).agg(
+    # The scan stores the scores, so the totals come from there and not from the students again.
+    scanned = prefix_sum_before(per_score, [period], score, "__gain", "__before")
+    totals = scanned.groupBy(period).agg(
         F.sum("__yes").alias("__all_yes"), F.sum("__rows").cast("long").alias("linhas")
     )
-    scanned = prefix_sum_before(per_score, [period], score, "__gain", "__before")
     hits = join_null_safe(scanned, totals, [period]).withColumn(
         "__hits", F.col("__all_yes") + F.col("__before")
     )

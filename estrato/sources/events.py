@@ -51,26 +51,69 @@ def _type_ok(kind: Column, data_type: T.DataType) -> Column:
     return kind.isNull() | allowed
 
 
-def parse_events(feed: DataFrame, body_col: str = "body") -> DataFrame:
-    """The feed with ``valid`` and the seven event fields added; invalid rows carry null
-    fields. Fields keep their JSON values: no trimming and no change of case.
-
-    The body is parsed once into a VARIANT column. The flag and the fields are emitted by a
-    generator (``inline`` of a one-element array), which the optimizer does not push filters
-    through, so later filters on the fields never re-parse the body.
-    """
+def with_object(feed: DataFrame, name: str, body_col: str = "body") -> DataFrame:
+    """The feed with ``name``, the body as a VARIANT if it is one whole JSON object, else null. Blanks around the
+    object are allowed."""
     body = F.col(body_col)
     trimmed = F.btrim(body, F.lit(JSON_WHITESPACE))
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
     # The body is parsed as the first of two elements. The second is a mark that no body can foresee,
     # so it is in its place only if the body is exactly one value.
     mark = F.xxhash64(body).cast("string")
     pair = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
     with_pair = feed.withColumn("__pair", F.try_parse_json(pair))
     whole = F.try_variant_get("__pair", "$[1]", "string") == mark
-    with_v = with_pair.withColumn("__v", F.when(whole, F.variant_get("__pair", "$[0]", "variant")))
+    an_object = whole & trimmed.startswith("{") & trimmed.endswith("}")
+    return with_pair.withColumn(name, F.when(an_object, F.variant_get("__pair", "$[0]", "variant"))).drop("__pair")
+
+
+# The JSON type of a VARIANT, by how the name of its own type begins.
+JSON_TYPES = {
+    "STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array",
+    "BIGINT": "number", "DOUBLE": "number", "FLOAT": "number", "DECIMAL": "number",
+}
+
+
+def field_types(feed: DataFrame) -> DataFrame:
+    """Per field name (``campo``) and JSON type (``tipo``): the type that the event schema expects, deliveries, and first
+    and last arrival, over all bodies that are one JSON object.
+
+    A schema field that an object lacks has the type ``missing``. Of a name repeated in one object the last value
+    counts. An object that repeats a name inside a nested object can't be read and is left out."""
+    mark = F.xxhash64("body").cast("string")
+    # As in with_object, a second element shows that the body is one value. Maps, unlike a VARIANT, keep repeated names.
+    pair = F.from_json(
+        F.concat(F.lit("["), F.col("body"), F.lit(',{"'), mark, F.lit('":0}]')), "array<map<string, variant>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    parsed = feed.select("arrival_ts", mark.alias("mark"), pair.alias("pair"))
+    whole = parsed.filter((F.size("pair") == 2) & (F.map_keys(F.get("pair", F.lit(1))) == F.array("mark")))
+    objects = whole.select("arrival_ts", F.map_entries(F.get("pair", F.lit(0))).alias("entries")).filter("entries is not null")
+    names = F.array_distinct(F.transform("entries", lambda e: e["key"]))
+    last = lambda name: F.element_at(F.filter("entries", lambda e: e["key"] == name), -1)["value"]
+    present = F.transform(names, lambda name: F.struct(name.alias("campo"), F.schema_of_variant(last(name)).alias("kind")))
+    lacking = F.transform(
+        F.array_except(F.array(*map(F.lit, EVENT_COLUMNS)), names), lambda name: F.struct(name.alias("campo"), F.lit("missing").alias("kind"))
+    )
+    fields = objects.select("arrival_ts", F.inline(F.concat(present, lacking)))
+    kind = F.coalesce(*[F.when(F.col("kind").startswith(k), v) for k, v in JSON_TYPES.items()], F.col("kind"))
+    numbers = [name for name, data_type in EVENT_FIELDS if not isinstance(data_type, T.StringType)]
+    expected = F.when(F.col("campo").isin(numbers), "number").when(F.col("campo").isin(EVENT_COLUMNS), "string")
+    return fields.groupBy("campo", kind.alias("tipo")).agg(
+        F.count(F.lit(1)).alias("entregas"), F.min("arrival_ts").alias("primeira_chegada"), F.max("arrival_ts").alias("ultima_chegada")
+    ).select("campo", "tipo", expected.alias("esperado"), "entregas", "primeira_chegada", "ultima_chegada")
+
+
+def parse_events(feed: DataFrame, body_col: str = "body") -> DataFrame:
+    """The feed with ``valid`` and the seven event fields added; invalid rows carry null
+    fields. Fields keep their JSON values: no trimming and no change of case.
+
+    The body is parsed once into a VARIANT column. The flag and the fields are emitted by a
+    generator (``inline`` of a one-element array), which the optimizer does not push filters
+    through, so later filters on the fields never re-parse the body.
+    """
+    with_v = with_object(feed, "__v", body_col)
     v = F.col("__v")
-    valid = v.isNotNull() & framed & F.schema_of_variant(v).startswith("OBJECT")
+    valid = v.isNotNull()
     for name, data_type in EVENT_FIELDS:
         valid = valid & _type_ok(_field_type(v, name), data_type)
     with_valid = with_v.withColumn("__valid", F.coalesce(valid, F.lit(False)))

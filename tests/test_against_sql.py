@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from estrato.plans import (
-    audits, events, extracts, gold, indicators, jobs, panels, proficiency, recovery, silver, sql, targets,
+    audits, events, extracts, gate, gold, indicators, jobs, panels, proficiency, recovery, silver, sql, targets,
 )
 from tests.conftest import assert_same_rows, duck
 
@@ -77,6 +77,9 @@ CASES = [
     ("event_landing_counts", events.event_landing_counts, events.EVENT_LANDING_COUNTS_SQL, False),
     ("event_counts_hourly", events.event_counts_hourly, events.EVENT_COUNTS_HOURLY_SQL, False),
     ("event_upsert_history", events.event_upsert_history, events.EVENT_UPSERT_HISTORY_SQL, False),
+    ("feed_activity", events.feed_activity, events.FEED_ACTIVITY_SQL, False),
+    ("event_schema_drift", events.event_schema_drift, events.EVENT_SCHEMA_DRIFT_SQL, False),
+    ("student_quality_gate", gate.student_quality_gate, gate.STUDENT_QUALITY_GATE_SQL, False),
     ("event_state_upsert", events.event_state_upsert, events.EVENT_STATE_UPSERT_SQL, False),
 ]
 

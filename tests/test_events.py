@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from estrato.functions.time import iso_instant
-from estrato.sources.events import FEED_SCHEMA, validate_events
+from estrato.sources.events import FEED_SCHEMA, field_types, validate_events
 
 FIELDS = [("event_id", str), ("event_type", str), ("event_timestamp", str), ("uf_sigla", str),
           ("ano", int), ("taxa_alfabetizacao", (int, float)), ("meta_pactuada", (int, float))]
@@ -80,3 +80,17 @@ def test_only_whole_utc_instants_are_read(spark):
     read = {r.k: r.v for r in df.select("k", iso_instant("t").alias("v")).collect()}
     assert [k for k in sorted(read) if read[k] is not None] == list(range(len(whole)))
     assert read[3] == dt.datetime(2025, 3, 1, 10, 0, 0, 123456)
+
+
+def test_field_types_of_made_up_objects(spark):
+    bodies = ['{"ano":1,"ano":"x","Ano":2,"é":null}', '{"ano":2.5,"uf_sigla":{"ano":1},"é":[1]}', '{}', "[]", "null", '{"ano":1}{}', '{"a":1},{"b":1}', ""]
+    days = [dt.datetime(2026, 3, k + 1) for k in range(len(bodies))]
+    rows = field_types(spark.createDataFrame([(k, days[k], b) for k, b in enumerate(bodies)], FEED_SCHEMA)).collect()
+    got = {(r.campo, r.tipo): tuple(r)[2:] for r in rows}
+    assert got.pop(("event_id", "missing")) == ("string", 3, days[0], days[2])
+    assert {k: v for k, v in got.items() if k[1] != "missing"} == {
+        ("ano", "string"): ("number", 1, days[0], days[0]), ("ano", "number"): ("number", 1, days[1], days[1]),
+        ("Ano", "number"): (None, 1, days[0], days[0]), ("uf_sigla", "object"): ("string", 1, days[1], days[1]),
+        ("é", "null"): (None, 1, days[0], days[0]), ("é", "array"): (None, 1, days[1], days[1]),
+    }
+    assert got["ano", "missing"][1] == 1 and got["uf_sigla", "missing"][1] == 2

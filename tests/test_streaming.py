@@ -10,7 +10,7 @@ import os
 
 from estrato.plans.events import land_feed, stream_clean_events_watermarked
 from estrato.sources.events import FEED_SCHEMA, valid_events
-from estrato.streaming import cleaning, history, landing, upsert
+from estrato.streaming import activity, cleaning, history, landing, upsert
 from estrato.streaming.feed import feed_stream, read_landed
 from estrato.streaming.receipts import receive
 
@@ -208,3 +208,20 @@ def test_history_is_the_same_by_day_replayed_and_in_parts(spark, scratch):
     assert sorted(map(tuple, history.read_history(spark, parts).collect())) == expected
     current = history.read_history(spark, parts).filter("lote_fim is null").drop("lote", "lote_fim")
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, upsert.upsert_batch_frame(valid).drop("eventos").collect()))
+
+
+def test_periods_do_not_depend_on_micro_batches(spark, scratch):
+    start = dt.datetime(2026, 3, 1, 23, 55)
+    offsets = [0, 599.5, 1199.5, 1799.6, 1799.6, 4000]  # seconds; a pause of exactly ten minutes does not end a period
+    rows = [(k, start + dt.timedelta(seconds=s), "{}" if k % 2 else "no") for k, s in enumerate(offsets)]
+    expected = [
+        (start, start + dt.timedelta(seconds=1199.5), 3, 2, None),
+        (start + dt.timedelta(seconds=1799.6), start + dt.timedelta(seconds=1799.6), 2, 1, 600.1),
+        (start + dt.timedelta(seconds=4000), start + dt.timedelta(seconds=4000), 1, 0, 2200.4),
+    ]
+    for name, parts in {"once": [rows], "mixed": [rows[4:], rows[1:2], rows[:1] + rows[2:4]]}.items():
+        feed, slices, checkpoint = (os.path.join(scratch, name, d) for d in ("feed", "slices", "checkpoint"))
+        for part in parts:
+            _write_round(spark, part, feed)
+            activity.start_activity(feed_stream(spark, feed), slices, checkpoint).awaitTermination()
+        assert sorted(map(tuple, activity.read_activity(spark, slices).collect())) == expected
