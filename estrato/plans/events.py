@@ -6,6 +6,8 @@ stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,17 @@ def event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_events.quarantined_events(_feed(spark, source_dir))
 
 
-def land_feed(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> str:
-    """Land every delivery of the feed in ``source_dir`` under ``root``; returns the Bronze
-    event folder. Re-running with the same root lands what the feed has gained since, whether in
+def land_feed(
+    spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER, until: dt.datetime | None = None
+) -> str:
+    """Land every delivery of the feed in ``source_dir`` under ``root``, or only those that arrived before
+    ``until``; returns the Bronze event folder. Re-running with the same root lands what the feed has gained since, whether in
     new files or in a longer file of the same name, and what an interrupted run left undone."""
     bronze = f"{root}/bronze/{EVENTS_ENTITY}"
-    waiting = receive(spark, _feed(spark, source_dir), f"{root}/inbox/eventos")
+    feed = _feed(spark, source_dir)
+    if until is not None:
+        feed = feed.filter(F.col("arrival_ts") < F.lit(until))
+    waiting = receive(spark, feed, f"{root}/inbox/eventos")
     if waiting:
         landing.land_available(
             receipts_stream(spark, waiting, max_files_per_trigger), bronze, f"{root}/quarantine/{EVENTS_ENTITY}",

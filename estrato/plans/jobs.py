@@ -198,15 +198,18 @@ def run_gold_build(spark: SparkSession, lake_root: str) -> DataFrame:
     return _rows(spark, [(t, counts[t]) for t in GOLD_TABLES], "table_name string, row_count bigint")
 
 
-def run_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str, run_date: str) -> DataFrame:
+def run_lake_refresh(
+    spark: SparkSession, source_dir: str, lake_root: str, run_date: str, events_until: dt.datetime | None = None
+) -> DataFrame:
     """Bronze ingest, event landing, Silver, quality report and Gold, in order, for one run
-    date; then one row per stored table with its row count read back from storage.
+    date; then one row per stored table with its row count read back from storage. With
+    ``events_until``, event deliveries that arrived at that instant or later wait for the next run.
 
     A second run with the same date and inputs replaces the day's snapshots and the Silver and
     Gold tables, and event landing resumes from its checkpoint, so it gives the same rows.
     """
     run_bronze_ingest(spark, source_dir, lake_root, run_date)
-    events.land_feed(spark, source_dir, lake_root)
+    events.land_feed(spark, source_dir, lake_root, until=events_until)
     run_silver_build(spark, lake_root)
     run_quality_report(spark, lake_root)
     run_gold_build(spark, lake_root)
