@@ -2,8 +2,9 @@
 
 The text gives the likelihood of each language under a model of three-byte runs, learnt from all
 documents that declare a language. By Bayes' rule it is combined with the declared language, the
-address suffix and the host. How far to trust a declaration or a suffix is counted from the corpus;
-the languages of a host are a prior that leans on the whole corpus where the host has few documents.
+address suffix and the host. How far to trust a declaration is counted from the corpus. The prior is
+that of the host, which leans on its suffix where the host has few documents, as the suffix leans on the
+whole corpus.
 A text that fits no language better than random bytes is rejected."""
 
 from __future__ import annotations
@@ -87,19 +88,26 @@ def _best(scores: Column, names: list[str]) -> Column:
     return F.get(F.array(*map(F.lit, names)), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
 
 
-def _shares(seen: DataFrame, key: str, names: list[str], wider: list[float]) -> DataFrame:
-    """Per value of ``key``, the smoothed log share of each language among its documents."""
-    counts = [F.count_if(F.col("by_text") == n) for n in names]
-    total = F.count("*") + PRIOR_DOCUMENTS
-    logs = F.array(*(F.log((c + PRIOR_DOCUMENTS * w) / total) for c, w in zip(counts, wider)))
-    return seen.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{key}_of")).agg(logs.alias(f"{key}_shares"))
+def _shares(seen: DataFrame, keys: list[str], names: list[str], wider: Column) -> DataFrame:
+    """Per combination of ``keys``, the share of each language among its documents, leaning on ``wider``."""
+    counts = F.array(*(F.count_if(F.col("by_text") == n) for n in names))
+    grouped = seen.where(F.col(keys[0]).isNotNull()).groupBy(*(F.col(k).alias(f"{k}_of") for k in keys)).agg(
+        counts.alias("counts"), F.count("*").alias("all")
+    )
+    if len(keys) > 1:
+        grouped = grouped.join(_shares(seen, keys[1:], names, wider), f"{keys[1]}_of", "left")
+        wider = F.coalesce(f"{keys[1]}_shares", wider)
+    share = F.zip_with("counts", wider, lambda n, w: (n + PRIOR_DOCUMENTS * w) / (F.col("all") + PRIOR_DOCUMENTS))
+    return grouped.select(*(f"{k}_of" for k in keys), share.alias(f"{keys[0]}_shares"))
 
 
 def identify_languages(documents: DataFrame) -> DataFrame:
     """Per document ``doc_id, language, confidence, accepted``.
 
     ``documents`` has ``doc_id``, ``text`` and any of ``declared`` (language in markup or metadata),
-    ``suffix`` (end of the host name) and ``host``; missing columns and nulls say nothing. A text
+    ``suffix`` (end of the host name) and ``host``; missing columns and nulls say nothing. Languages are
+    declared by two letters, with or without a region (``pt-BR`` is ``pt``); other declarations say nothing,
+    so there are never more than 676 models. A text
     without letters, a null text, and one that fits no known language are ``und`` and not
     accepted, as are all documents if none declares a language. Repeated rows each give a row."""
     spark = documents.sparkSession
@@ -109,6 +117,8 @@ def identify_languages(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("text").cast("string").alias("text"),
         *((F.col(c) if c in documents.columns else F.lit(None)).cast("string").alias(c) for c in clues),
     )
+    code = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]{2})(?:[-_].*)?\s*$", 1))
+    given = given.withColumn("declared", F.when(code != "", code))
     counted = _count_runs(given).toPandas()
     names = [*sorted(counted["declared"].unique()), UNKNOWN]
     table = np.full((len(names), CELLS), -np.log(CELLS))
@@ -121,18 +131,19 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     fitted = stored.keep(_likelihoods(given.select("*", words), table.astype(np.float32)), "fitted")
     fitted = fitted.withColumn("by_text", _best(F.col("fit"), names))
 
-    everywhere = fitted.agg(*(F.count_if(F.col("by_text") == n) for n in names)).first()
-    wider = [(n + 1) / (sum(everywhere) + len(names)) for n in everywhere]
+    totals = fitted.agg(*(F.count_if(F.col("by_text") == n) for n in names)).first()
+    wider = [(n + 1) / (sum(totals) + len(names)) for n in totals]
+    everywhere = F.array(*map(F.lit, wider))
+    add_logs = lambda scores, shares, sign: F.zip_with(scores, shares, lambda s, w: s + sign * F.log(w))
+    hosts = _shares(fitted, ["host", "suffix"], names, everywhere).withColumnRenamed("suffix_of", "host_suffix")
+    same_host = (F.col("host") == F.col("host_of")) & F.col("suffix").eqNullSafe(F.col("host_suffix"))
+    joined = fitted.join(hosts, same_host, "left")
+    for clue in ("suffix", "declared"):
+        joined = joined.join(_shares(fitted, [clue], names, everywhere), F.col(clue) == F.col(f"{clue}_of"), "left")
     scores = F.transform("fit", lambda x: RUN_WEIGHT * x)
-    joined = fitted
-    for clue in clues:
-        shares = _shares(fitted, clue, names, wider)
-        joined = joined.join(shares, F.col(clue) == F.col(f"{clue}_of"), "left")
-        # Each clue multiplies the odds by how much commoner the language is where the clue is seen.
-        scores = F.when(F.col(f"{clue}_of").isNull(), scores).otherwise(
-            F.zip_with(scores, F.zip_with(f"{clue}_shares", F.array(*(F.lit(float(np.log(w))) for w in wider)), lambda a, b: a - b), lambda a, b: a + b)
-        )
-    scores = F.zip_with(scores, F.array(*(F.lit(float(np.log(w))) for w in wider)), lambda a, b: a + b)
+    scores = add_logs(scores, F.coalesce("host_shares", "suffix_shares", everywhere), 1)
+    # A declaration multiplies the odds by how much commoner the language is where it is made.
+    scores = add_logs(add_logs(scores, F.coalesce("declared_shares", everywhere), 1), everywhere, -1)
     top = F.array_max("scores")
     mass = F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - F.array_max("scores")))
     language = F.when(F.col("words"), _best(F.col("scores"), names)).otherwise(F.lit(UNKNOWN))
@@ -162,3 +173,8 @@ def document_clues(documents: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, from its text, declared language and source."""
     return identify_languages(document_clues(read_table(spark, source_dir, "documents")))
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup language, address suffix and host."""
+    return identify_languages(page_clues(read_table(spark, source_dir, "pages"))).withColumnRenamed("doc_id", "page_id")
