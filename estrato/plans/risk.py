@@ -21,6 +21,8 @@ from estrato.functions.text import zero_pad_key
 from estrato.plans import gold
 from estrato.plans.schema import LEVELS
 from estrato.plans.targets import target_for_year
+from estrato.session import work_dir
+from estrato.sources import lake
 from estrato.sources.tables import read_source
 
 FEATURES = ["taxa", "taxa_publicada", "media_portugues", *LEVELS, "meta_seguinte", "distancia_meta"]
@@ -104,7 +106,10 @@ def municipality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     known = read_source(spark, source_dir, "diretorio_municipio").select(
         zero_pad_key(F.col("id_municipio")).alias("id_municipio")
     )
-    features = features.join(known.distinct(), "id_municipio", "left_semi")
+    # Fitting reads the features many times, so the students are aggregated once and the result is stored.
+    path = work_dir(spark, "risk-features")
+    lake.write_table(features.join(known.distinct(), "id_municipio", "left_semi"), path)
+    features = lake.read_table(spark, path)
     latest = features.groupBy("id_municipio").agg(F.max("ano").alias("ano"))
     scored = fit_and_score(training_examples(features), features.join(latest, ["id_municipio", "ano"]))
     return scored.select(

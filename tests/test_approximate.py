@@ -63,6 +63,11 @@ def test_risk_scores_rank_held_out_municipalities(spark):
     assert ordered > 0.9
 
 
+def test_risk_model_reads_the_students_once(spark, sf0001):
+    # Fitting, which reads its examples many times, must not go back to the source tables.
+    assert not any("alunos" in f for f in risk.municipality_risk_model(spark, sf0001).inputFiles())
+
+
 def test_risk_model_scores_directory_municipalities_with_a_target(spark, sf001):
     rows = risk.municipality_risk_model(spark, sf001).collect()
     known = {r.id_municipio.strip().zfill(7) for r in read_source(spark, sf001, "diretorio_municipio").collect()}
