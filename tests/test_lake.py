@@ -92,3 +92,5 @@ def test_event_log_reads_one_row_per_event_file(spark, scratch):
     assert sorted(r.event_id for r in rows) == ["0", "1", "2"]
     assert {r.ano for r in rows} == {2024}
     assert lake.read_event_log(spark, os.path.join(scratch, "missing"), EVENT_SCHEMA).count() == 0
+    # The table that is returned does not list the log's many files.
+    assert not any("evento_" in f for f in lake.read_event_log(spark, root, EVENT_SCHEMA).inputFiles())
