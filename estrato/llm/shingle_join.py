@@ -13,7 +13,9 @@ Large groups of near copies are never expanded into all their pairs:
 2. each list of nodes that share a prefix shingle is first compared with a few hubs of its own,
    and the links found are merged into components;
 3. only pairs of nodes that are still in different components, share enough prefix shingles and
-   have not been compared yet are compared then, so no link between components is missed.
+   have not been compared yet are compared then, so no link between components is missed. Sketches
+   of the whole sets rule out most of them before any text is moved: a document that is a little
+   too different from a large group would otherwise be compared with every member of it.
 
 The frequency table only decides the order of shingles and the prefix lengths. Any table gives
 the same result; a good one gives few candidates."""
@@ -41,6 +43,8 @@ COMPARISON_ROWS = 4
 HUBS = 4
 #: Parts into which the list of a frequent shingle is split while lists are formed.
 SALTS = 64
+#: Columns with the sketch of a set, 64 bits each.
+SKETCH = ["sketch1", "sketch2", "sketch3", "sketch4"]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -50,6 +54,16 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(name.view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the set's shingles fall on them.
+
+    A shingle that only one of two sets has changes one bit, so the sketches of two sets differ in no
+    more bits than the sets differ in shingles."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profile(documents: DataFrame, words: int) -> DataFrame:
     """Rows of two kinds: ``doc_id, size, node`` for each document, and ``shingle, repeats`` for
     shingles that occur in several documents of a batch."""
@@ -136,7 +150,8 @@ def _prefixes(documents: DataFrame, words: int, percent: int, frequent: list) ->
 
 
 def _texts_by_node(documents: DataFrame, words: int) -> DataFrame:
-    """``node, text``: one text for each distinct set of a batch, so copies are not moved about."""
+    """``node, text`` and the set's sketch: one text for each distinct set of a batch, so copies are
+    not moved about."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +161,11 @@ def _texts_by_node(documents: DataFrame, words: int) -> DataFrame:
                 if len(s):
                     first.setdefault(_set_id(s), k)
             texts = batch.column(0).take(pa.array(first.values(), pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(first.keys(), pa.int64()), texts], ["node", "text"])
+            sketches = np.array([_sketch(sets[k]) for k in first.values()], np.int64).reshape(-1, len(SKETCH))
+            columns = [pa.array(first.keys(), pa.int64()), texts, *(pa.array(c) for c in sketches.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "text", *SKETCH])
 
-    return documents.select("text").mapInArrow(run, "node long, text string")
+    return documents.select("text").mapInArrow(run, ", ".join(["node long, text string", *(f"{c} long" for c in SKETCH)]))
 
 
 def _shared(prefixes: DataFrame) -> DataFrame:
@@ -168,7 +185,9 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
 
     The sizes of a pair fix how many shingles it must share, so only the first
     ``size - needed + matches`` shingles of either set count; this is tighter than the prefix a
-    document takes for partners of any size."""
+    document takes for partners of any size. It also fixes how many shingles only one of the two may
+    have, which rules out pairs whose sketches differ in more bits. Lists with a ``component`` have
+    sketches and give only pairs of different components."""
     x, y = left.alias("x"), right.alias("y")
     needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     spare = F.least("x.matches", "y.matches") - needed
@@ -179,7 +198,8 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
         & (F.col("y.place") < F.col("y.size") + spare)
     )
     if "component" in left.columns:
-        pairs = pairs.where("x.component < y.component")
+        apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH)
+        pairs = pairs.where((F.col("x.component") < F.col("y.component")) & (apart <= F.col("x.size") + F.col("y.size") - 2 * needed))
     return (
         pairs.select(
             F.least("x.node", "y.node").alias("a"),
@@ -253,13 +273,14 @@ def link_similar_documents(
         _texts_by_node(identified, words).join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts"
     )
 
-    by_turn = Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node")
+    # Of near copies, those without shingles of their own are the most alike to all others.
+    by_turn = Window.partitionBy("shingle").orderBy("place", F.xxhash64("node"), "node")
     hubs = shared.withColumn("turn", F.row_number().over(by_turn)).where(F.col("turn") <= HUBS).drop("turn")
     tried = stored.keep(_compare(_candidates(shared, hubs, percent), texts, words, percent), "hub-pairs")
     merged = stored.keep(connected_components(tried.where("linked"), stored, "merged"), "merged")
 
-    placed = shared.join(merged, "node", "left").select(
-        shared["*"], F.coalesce("root", "node").alias("component")
+    placed = shared.join(merged, "node", "left").join(texts.select("node", *SKETCH), "node").select(
+        shared["*"], F.coalesce("root", "node").alias("component"), *SKETCH
     )
     rest = _candidates(placed, placed, percent).join(tried, ["a", "b"], "left_anti")
     late = stored.keep(_compare(rest, texts, words, percent), "other-pairs")
